@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from validtime.functions.dates import date_attribute_columns
-from validtime.operators.keys import KEY, assign_surrogate_keys
+from validtime.operators.keys import KEY, numbered_in_one_task
 from validtime.operators.mapping import resolve_column
 
 
@@ -25,7 +25,12 @@ def distinct_dates(df: DataFrame, date_columns: list[str], day: str = "day") ->
     return days.where(F.col(day).isNotNull()).distinct()
 
 
-def date_dimension_rows(days: DataFrame, start: int = 1, day: str = "day") -> DataFrame:
-    """Key days ``start..`` in ascending day order and add the calendar attributes."""
-    keyed = assign_surrogate_keys(days.select(day), [day], start)
+def date_dimension_rows(days: DataFrame, start=1, day: str = "day", order_by=None) -> DataFrame:
+    """Key distinct days ``start..`` in ascending day order and add the calendar attributes.
+
+    The days are numbered in one task.  That is safe at any data size: a
+    date dimension has at most one row per calendar day, a few thousand for
+    a decade of data and under four million for every day Spark can hold.
+    """
+    keyed = numbered_in_one_task(days, order_by or [day], start)
     return keyed.select(KEY, *date_attribute_columns(F.col(day)))

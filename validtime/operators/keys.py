@@ -2,8 +2,8 @@
 
 A warehouse table's key counts from 1 and continues across loads, so a key
 is exactly ``row_number()`` over the load's rows plus the stored maximum.  A
-global ``row_number()`` window would move every row into one task, so the
-keys are computed in three distributed steps instead:
+global ``row_number()`` window would move every row into one task, so large
+inputs are keyed in three distributed steps instead:
 
 1. Sort the rows globally (``orderBy``: a sampled range shuffle, then a sort
    inside each range).  A per-row tiebreaker is part of the sort key, so even
@@ -18,6 +18,19 @@ keys are computed in three distributed steps instead:
    counts into starting offsets, and add ``start + offset + position``.  The
    offsets table has one row per range, so it is bounded by the shuffle
    partition count and is broadcast.
+
+Small inputs skip the staging: the rows are counted first, and only when the
+count proves they fit one task (``SINGLE_TASK_ROWS``, settable through the
+session option ``validtime.keys.singleTaskRows``) are they numbered by a
+``row_number()`` window in one task.  The sort key is total (tiebreaker
+included) and the tiebreaker is taken at the scan, so a recomputed task
+numbers the rows the same way.  The count reads every column of every row,
+so conversion checks inside the rows fail the job before anything is
+written.
+
+The first key may be a column: ``first_free_key(stored)`` is a scalar
+subquery over the stored table, evaluated inside the job that writes the
+new rows, so continuing the keys costs no job of its own.
 """
 
 from __future__ import annotations
@@ -35,14 +48,12 @@ _RID = "__vt_rid"
 _PART = "__vt_range"
 _OFFSET = "__vt_offset"
 _POSITION_BITS = 33
+SINGLE_TASK_ROWS = 1_000_000
 
 
 def ordering(columns) -> list[Column]:
     """Sort expressions: names sort ascending with NULLs first; Columns pass through."""
-    out = []
-    for c in columns:
-        out.append(F.col(c).asc_nulls_first() if isinstance(c, str) else c)
-    return out
+    return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in columns]
 
 
 def with_tiebreaker(df: DataFrame) -> DataFrame:
@@ -56,6 +67,38 @@ def with_tiebreaker(df: DataFrame) -> DataFrame:
     return df.withColumn(_TIE, F.monotonically_increasing_id())
 
 
+def first_free_key(stored: DataFrame | None, key: str = KEY) -> Column:
+    """The key after the stored maximum (1 for an absent or empty table), as a scalar subquery."""
+    if stored is None:
+        return F.lit(1).cast("bigint")
+    return F.coalesce(stored.select(F.max(key)).scalar(), F.lit(0)).cast("bigint") + F.lit(1)
+
+
+def _start(start: int | Column) -> Column:
+    return start if isinstance(start, Column) else F.lit(start).cast("bigint")
+
+
+def single_task_limit(spark) -> int:
+    """Most rows that are numbered in one task instead of being staged."""
+    return int(spark.conf.get("validtime.keys.singleTaskRows", str(SINGLE_TASK_ROWS)))
+
+
+def checked_count(df: DataFrame) -> int:
+    """Row count that evaluates every column, so failing conversions raise here."""
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    digest = F.max(F.xxhash64(*cols)) if cols else F.lit(0)
+    return int(df.agg(F.count(F.lit(1)), digest).first()[0])
+
+
+def numbered_in_one_task(df: DataFrame, order_by=None, start: int | Column = 1, key: str = KEY) -> DataFrame:
+    """Key rows with one ``row_number()`` window; only for inputs of proven small size."""
+    data_cols = [c for c in df.columns if c != _TIE]
+    orders = ordering(order_by if order_by is not None else data_cols)
+    tie = [F.col(_TIE).asc()] if _TIE in df.columns else []
+    number = F.row_number().over(Window.orderBy(*orders, *tie))
+    return df.select((number - F.lit(1) + _start(start)).cast("bigint").alias(key), *data_cols)
+
+
 def stage_sorted(df: DataFrame, order_by=None, path: str | None = None) -> tuple[DataFrame, str]:
     """Globally sort ``df`` and write it with range/position ids; return the staged table."""
     spark = df.sparkSession
@@ -77,42 +120,44 @@ def keys_from_staged(staged: DataFrame, start: int | Column = 1, key: str = KEY)
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum("count").over(before), F.lit(0)).alias(_OFFSET))
     position = F.col(_RID).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    start_col = start if isinstance(start, Column) else F.lit(start)
     return (staged.withColumn(_PART, part)
                   .join(F.broadcast(offsets), _PART)
-                  .select((start_col + F.col(_OFFSET) + position).cast("bigint").alias(key),
+                  .select((_start(start) + F.col(_OFFSET) + position).cast("bigint").alias(key),
                           *data_cols))
 
 
-def assign_surrogate_keys(df: DataFrame, order_by=None, start: int = 1, key: str = KEY) -> DataFrame:
+def assign_surrogate_keys(df: DataFrame, order_by=None, start: int | Column = 1, key: str = KEY) -> DataFrame:
     """Prepend a dense key ``start..start+n-1`` in ascending order of ``order_by``.
 
     ``order_by`` defaults to every column (ascending, NULLs first, strings by
     code point), so only identical rows tie, and those take consecutive keys.
-    The result does not depend on how ``df`` is partitioned.  The sorted rows
+    The result does not depend on how ``df`` is partitioned.  Large inputs
     are staged under the shared checkpoint folder and read back lazily.
     """
-    staged, _ = stage_sorted(df, order_by)
+    data_cols = [c for c in df.columns if c != _TIE]
+    orders = ordering(order_by if order_by is not None else data_cols)
+    df = with_tiebreaker(df)
+    if checked_count(df) <= single_task_limit(df.sparkSession):
+        return numbered_in_one_task(df, orders, start, key)
+    staged, _ = stage_sorted(df, orders)
     return keys_from_staged(staged, start, key)
 
 
-def next_key(table: DataFrame | None, key: str = KEY) -> int:
-    """The first free key after a stored table's maximum (1 for no table)."""
-    if table is None:
-        return 1
-    top = table.agg(F.max(key)).first()[0]
-    return 1 if top is None else int(top) + 1
-
-
 @contextmanager
-def keyed_rows(df: DataFrame, order_by=None, start: int = 1, key: str = KEY):
-    """Stage ``df`` sorted, yield ``(keyed rows, staged row count)``, then drop the staging.
+def keyed_rows(df: DataFrame, order_by=None, start: int | Column = 1, key: str = KEY):
+    """Yield ``(keyed rows, row count)`` for writing once; drop any staging afterwards.
 
-    Use it to write keyed rows once; the staged table is removed when the
-    block ends, so the keyed rows must be written inside it.
+    The keyed rows must be written inside the block.
     """
-    staged, path = stage_sorted(df, order_by)
+    data_cols = [c for c in df.columns if c != _TIE]
+    orders = ordering(order_by if order_by is not None else data_cols)
+    df = with_tiebreaker(df)
+    n = checked_count(df)
+    if n <= single_task_limit(df.sparkSession):
+        yield numbered_in_one_task(df, orders, start, key), n
+        return
+    staged, path = stage_sorted(df, orders)
     try:
-        yield keys_from_staged(staged, start, key), staged.count()
+        yield keys_from_staged(staged, start, key), n
     finally:
         delete_own_path(df.sparkSession, path)

@@ -29,19 +29,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from validtime.functions.dates import date_attribute_columns
-from validtime.operators.calendar import distinct_dates
-from validtime.operators.keys import KEY, keyed_rows, next_key, with_tiebreaker
+from validtime.operators.calendar import date_dimension_rows, distinct_dates
+from validtime.operators.keys import (
+    KEY, checked_count, first_free_key, keyed_rows, numbered_in_one_task, single_task_limit, with_tiebreaker,
+)
 from validtime.operators.mapping import (
     TIME_SPARK_TYPES, ColumnMap, ColumnSpec, apply_column_mapping, column_label,
     convert_column, resolve_column, target_type,
 )
 from validtime.operators.merge import anti_join, new_dates
-from validtime.operators.periods import valid_time_periods, widen_periods
+from validtime.operators.periods import valid_time_periods
 from validtime.sources.store import SchemaMismatch, TableStore
 
 DATE_DIMENSION = "DATE_DIMENSION"
@@ -53,8 +54,7 @@ _TIE = "__vt_tie"
 class LoadResult:
     table: str
     mode: str
-    rows_added: int
-    days_added: int = 0
+    rows_added: int  # -1 when the rows were not counted separately
 
 
 def identity_specs(df: DataFrame, columns: list[str] | None = None) -> list[ColumnSpec]:
@@ -103,15 +103,16 @@ def _check_reload(store: TableStore, table: str, requested: T.StructType) -> Dat
 
 
 def extend_date_dimension(store: TableStore, days: DataFrame, table: str = DATE_DIMENSION,
-                          day: str = "day") -> int:
-    """Append the days whose ``dd/MM/yyyy`` text the date dimension lacks; keys continue."""
+                          day: str = "day") -> None:
+    """Append the days whose ``dd/MM/yyyy`` text the date dimension lacks; keys continue.
+
+    One write job: the new days are found by an anti join, numbered in one
+    task (a date dimension is bounded by the calendar) and keyed after the
+    stored maximum, read by a scalar subquery in the same job.
+    """
     existing = store.read_or_none(table)
     new = days if existing is None else new_dates(days, existing, day)
-    with keyed_rows(new.select(day), [day], next_key(existing)) as (keyed, n):
-        if existing is None or n:
-            rows = keyed.select(KEY, *date_attribute_columns(F.col(day)))
-            store.append(rows, table)
-    return n
+    store.append(date_dimension_rows(new.select(day), first_free_key(existing), day), table)
 
 
 def load_fact(source: DataFrame, store: TableStore, table: str, specs=None,
@@ -122,27 +123,55 @@ def load_fact(source: DataFrame, store: TableStore, table: str, specs=None,
     order of the mapped columns (NULLs first).  Reload: the mapped rows that
     equal no stored row (all copies of each), keyed from the stored maximum
     + 1; stored rows never change and a repeated reload adds nothing.
-    Either way the days of the source's date columns are added to
-    ``DATE_DIMENSION`` first.
+
+    The days of the source's date columns go to ``DATE_DIMENSION`` first.
+    That write job also observes the source's row count and a digest of
+    every converted value, so a value that does not fit fails it before
+    anything is stored, and the count (an upper bound on the new rows)
+    decides how the new rows are keyed.  A load is two jobs when the rows
+    fit one task.
     """
     table = table.upper()
     specs = list(specs or identity_specs(source))
     src = with_tiebreaker(source)
-    mapped = src.select(*[convert_column(src, s) for s in specs], _TIE)
+    converted = [convert_column(src, s) for s in specs]
     cols = [s.target for s in specs]
+    mapped = src.select(*converted, _TIE)
+    stored = None
     if store.exists(table):
         stored = _check_reload(store, table, mapped.drop(_TIE).schema)
-        rows, start, mode = anti_join(mapped, stored, cols, null_safe=null_safe), next_key(stored), "reload"
-    else:
-        rows, start, mode = mapped, 1, "first"
-    with keyed_rows(rows, cols, start) as (keyed, n):
-        days = 0
-        dates = source_date_columns(source, specs)
-        if dates:
-            days = extend_date_dimension(store, distinct_dates(source, dates))
+    dates = source_date_columns(source, specs)
+    if dates:
+        seen = Observation()
+        raw = [F.col(resolve_column(src, d)).alias(f"__vt_day{i}") for i, d in enumerate(dates)]
+        checked = src.select(*converted, *raw).observe(
+            seen, F.count(F.lit(1)).alias("rows"), F.max(F.xxhash64(*[F.col(c) for c in cols])).alias("digest"))
+        extend_date_dimension(store, distinct_dates(checked, [f"__vt_day{i}" for i in range(len(dates))]))
+        source_rows = _observed(seen, "rows")
+    if source_rows is None:
+        source_rows = checked_count(mapped)
+    rows = mapped if stored is None else anti_join(mapped, stored, cols, null_safe=null_safe)
+    mode = "first" if stored is None else "reload"
+    if source_rows <= single_task_limit(source.sparkSession):
+        store.append(numbered_in_one_task(rows, cols, first_free_key(stored)), table)
+        return LoadResult(table, mode, -1)
+    with keyed_rows(rows, cols, first_free_key(stored)) as (keyed, n):
         if mode == "first" or n:
             store.append(keyed, table)
-    return LoadResult(table, mode, n, days)
+    return LoadResult(table, mode, n)
+
+
+def _observed(seen: Observation, name: str) -> int | None:
+    """An observed metric, or None when adaptive execution dropped the observed plan.
+
+    That happens when the write it rode on turned out empty at run time
+    (every day was already stored); the rows were still all read and checked.
+    """
+    try:
+        value = seen.get.get(name)
+    except Exception:
+        return None
+    return None if value is None else int(value)
 
 
 def dimension_periods(source: DataFrame, specs) -> tuple[DataFrame, list[str]]:
@@ -153,6 +182,10 @@ def dimension_periods(source: DataFrame, specs) -> tuple[DataFrame, list[str]]:
     return valid_time_periods(mapped, names, period.target, START, END), names
 
 
+def dimension_schema(periods: DataFrame) -> T.StructType:
+    return T.StructType([T.StructField(KEY, T.LongType()), *periods.schema.fields])
+
+
 def load_dimension(source: DataFrame, store: TableStore, table: str, specs,
                    null_safe: bool = True) -> LoadResult:
     """First load of a valid-time dimension when absent, otherwise a reload.
@@ -164,49 +197,25 @@ def load_dimension(source: DataFrame, store: TableStore, table: str, specs,
     """
     table = table.upper()
     periods, attrs = dimension_periods(source, specs)
+    stored = None
     if store.exists(table):
-        requested = T.StructType([T.StructField(KEY, T.LongType()), *periods.schema.fields])
-        stored = _check_reload(store, table, requested)
+        stored = _check_reload(store, table, dimension_schema(periods))
         rows = anti_join(periods, stored, [*attrs, START, END], null_safe=null_safe)
-        order, start, mode = [*attrs, START, END], next_key(stored), "reload"
+        order, mode = [*attrs, START, END], "reload"
     else:
-        rows, order, start, mode = periods, attrs, 1, "first"
-    with keyed_rows(rows, order, start) as (keyed, n):
+        rows, order, mode = periods, attrs, "first"
+    with keyed_rows(rows, order, first_free_key(stored)) as (keyed, n):
         if mode == "first" or n:
             store.append(keyed, table)
     return LoadResult(table, mode, n)
 
 
-def reload_dimension_increment(batch: DataFrame, store: TableStore, table: str, specs) -> LoadResult:
-    """Reload a dimension after one more extract arrived, reading only that extract.
-
-    Exact when the store already holds every period of the earlier extracts
-    (as after replaying them in order): a member's recomputed period over
-    all rows so far is the widest of its stored versions widened by the new
-    extract, and members the extract does not touch keep their stored period.
-    """
-    table = table.upper()
-    if not store.exists(table):
-        return load_dimension(batch, store, table, specs)
-    periods, attrs = dimension_periods(batch, specs)
-    stored = _check_reload(store, table,
-                           T.StructType([T.StructField(KEY, T.LongType()), *periods.schema.fields]))
-    touched = stored.join(periods.select(*[F.col(a).alias(f"__vt_{a}") for a in attrs]).distinct(),
-                          [stored[a].eqNullSafe(F.col(f"__vt_{a}")) for a in attrs], "left_semi")
-    current = widen_periods(touched.select(*attrs, START, END).unionByName(periods), attrs)
-    rows = anti_join(current, stored, [*attrs, START, END])
-    with keyed_rows(rows, [*attrs, START, END], next_key(stored)) as (keyed, n):
-        if n:
-            store.append(keyed, table)
-    return LoadResult(table, "reload", n)
-
-
 def load_date_dimension(source: DataFrame, store: TableStore, date_columns: list[str],
-                        table: str = DATE_DIMENSION) -> LoadResult:
+                        table: str = DATE_DIMENSION) -> str:
     """Create or extend the date dimension from the days of ``date_columns``."""
-    existed = store.exists(table)
-    n = extend_date_dimension(store, distinct_dates(source, date_columns), table)
-    return LoadResult(table, "reload" if existed else "first", n, n)
+    mode = "reload" if store.exists(table) else "first"
+    extend_date_dimension(store, distinct_dates(source, date_columns), table)
+    return mode
 
 
 def load_table(source: DataFrame, store: TableStore, column_map: ColumnMap,

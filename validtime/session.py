@@ -75,3 +75,28 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
     fs, p = _hadoop_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small marker file (no Spark job), replacing an older one."""
+    fs, p = _hadoop_path(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder (empty when it does not exist)."""
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    names = (s.getPath().getName() for s in fs.listStatus(p))
+    return sorted(n for n in names if not n.startswith((".", "_")))
+
+
+def glob_for(spark: SparkSession, path: str) -> str:
+    """A glob that a file stream can watch: a file path matches just that file."""
+    fs, p = _hadoop_path(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path

@@ -9,11 +9,13 @@ job, whose output becomes visible when the job commits.
 
 from __future__ import annotations
 
+from urllib.parse import quote, unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from validtime.operators.mapping import column_label
-from validtime.session import has_data_files, list_dirs
+from validtime.session import has_data_files, list_dirs, list_names, path_exists, write_marker
 
 META_DIR = "_meta"
 
@@ -74,22 +76,22 @@ class TableStore:
 
     # Load bookkeeping: which batches of which table are loaded, so a
     # replay or a stream can resume after a stop without repeating work.
-    def _log_path(self) -> str:
-        return f"{self.root}/{META_DIR}/loaded_batches"
+    # Each loaded batch is one empty marker file named after the batch.
+    def _log_path(self, table: str) -> str:
+        return f"{self.root}/{META_DIR}/loaded/{table.upper()}"
+
+    @staticmethod
+    def _marker(batch: str) -> str:
+        return quote(str(batch), safe="")
 
-    def loaded_batches(self, table: str) -> DataFrame:
-        path = self._log_path()
-        if not has_data_files(self.spark, path):
-            return self.spark.createDataFrame([], "target_table string, batch string")
-        return self.spark.read.parquet(path).filter(F.col("target_table") == table.upper())
+    def loaded_batches(self, table: str) -> set[str]:
+        return {unquote(n) for n in list_names(self.spark, self._log_path(table))}
 
     def is_loaded(self, table: str, batch: str) -> bool:
-        return self.loaded_batches(table).filter(F.col("batch") == batch).limit(1).count() > 0
+        return path_exists(self.spark, f"{self._log_path(table)}/{self._marker(batch)}")
 
     def mark_loaded(self, table: str, batch: str) -> None:
-        row = self.spark.createDataFrame([(table.upper(), str(batch))],
-                                         "target_table string, batch string")
-        row.coalesce(1).write.mode("append").parquet(self._log_path())
+        write_marker(self.spark, f"{self._log_path(table)}/{self._marker(batch)}")
 
 
 def scan_table(spark: SparkSession, path: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from validtime.plans.loads import DATE_DIMENSION, load_date_dimension, load_fact
+from validtime.session import glob_for
 from validtime.sources.store import TableStore
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -31,11 +32,11 @@ BatchWriter = Callable[[DataFrame, int], None]
 
 def read_arriving_files(spark: SparkSession, folder: str, schema: T.StructType,
                         files_per_batch: int | None = 1) -> DataFrame:
-    """A stream of the Parquet files that arrive in ``folder``, oldest first."""
-    reader = spark.readStream.schema(schema)
+    """A stream of the Parquet files that arrive in ``folder`` (or its sub-folders), oldest first."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(glob_for(spark, folder))
 
 
 def fact_batch_writer(store: TableStore, table: str, specs) -> BatchWriter:
