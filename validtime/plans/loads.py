@@ -141,6 +141,7 @@ def load_fact(source: DataFrame, store: TableStore, table: str, specs=None,
     if store.exists(table):
         stored = _check_reload(store, table, mapped.drop(_TIE).schema)
     dates = source_date_columns(source, specs)
+    source_rows = None
     if dates:
         seen = Observation()
         raw = [F.col(resolve_column(src, d)).alias(f"__vt_day{i}") for i, d in enumerate(dates)]
