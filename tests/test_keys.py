@@ -48,14 +48,20 @@ def test_keys_are_dense_and_ordered(spark, rows, parts, staged):
 
 
 def test_hot_group_of_identical_rows_is_spread_over_ranges(spark):
+    from pyspark.sql import functions as F
+    from validtime.operators.keys import stage_sorted
     rows = [(1, "hot")] * 300 + [(i, "x") for i in range(100)]
     df = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        staged, _ = stage_sorted(df)
+        hot = staged.filter(F.col("b") == "hot").select(F.shiftright("__vt_rid", 33).alias("r"))
+        assert hot.distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     with staged_path(spark):
-        keyed = assign_surrogate_keys(df)
-        parts = keyed.rdd.glom().map(len).collect()
-        got = sorted(tuple(r) for r in keyed.collect())
+        got = sorted(tuple(r) for r in assign_surrogate_keys(df).collect())
     assert got == expected(rows)
-    assert max(parts) < len(rows)
 
 
 def test_keyed_rows_reports_the_count(spark):

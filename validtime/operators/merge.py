@@ -15,6 +15,13 @@ The stored side is reduced to its distinct rows first: that is a partial
 aggregation, so a stored row repeated a million times moves as one row per
 task, and the build side of the join has no hot key.  A hot key on the
 source side is split by adaptive execution's skew-join handling.
+
+When the caller knows the source is small (``source_rows`` at most
+``validtime.merge.broadcastRows``, default one million), the stored side is
+first cut down to the rows that match some source row, with a broadcast
+semi join against the source's distinct keys.  The stored table, which can
+be far larger than a reload's source, is then scanned once and never
+shuffled; the result is the same.
 """
 
 from __future__ import annotations
@@ -32,13 +39,31 @@ def _match(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], null
     return reduce(lambda x, y: x & y, conds)
 
 
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_limit(spark) -> int:
+    """Most source rows whose distinct keys are broadcast to pre-filter the stored side."""
+    return int(spark.conf.get("validtime.merge.broadcastRows", str(BROADCAST_ROWS)))
+
+
 def anti_join(source: DataFrame, target: DataFrame, columns: list[str],
-              target_columns: list[str] | None = None, null_safe: bool = True) -> DataFrame:
-    """Source rows whose ``columns`` equal no target row's ``target_columns``."""
+              target_columns: list[str] | None = None, null_safe: bool = True,
+              source_rows: int | None = None) -> DataFrame:
+    """Source rows whose ``columns`` equal no target row's ``target_columns``.
+
+    ``source_rows``, when given, is a proven upper bound on the source's row
+    count; under the broadcast limit it enables the semi-join pre-filter.
+    """
     target_columns = target_columns or columns
     renamed = [f"__vt_t{i}" for i in range(len(columns))]
-    stored = (target.select(*[F.col(c).alias(r) for c, r in zip(target_columns, renamed)])
-                    .dropDuplicates())
+    stored = target.select(*[F.col(c).alias(r) for c, r in zip(target_columns, renamed)])
+    if source_rows is not None and source_rows <= broadcast_limit(source.sparkSession):
+        probe = [f"__vt_p{i}" for i in range(len(columns))]
+        keys = source.select(*[F.col(c).alias(p) for c, p in zip(columns, probe)]).dropDuplicates()
+        stored = stored.join(F.broadcast(keys), _match(stored, keys, list(zip(renamed, probe)), null_safe),
+                             "left_semi")
+    stored = stored.dropDuplicates()
     return source.join(stored, _match(source, stored, list(zip(columns, renamed)), null_safe), "left_anti")
 
 

@@ -43,6 +43,7 @@ from validtime.operators.mapping import (
 )
 from validtime.operators.merge import anti_join, new_dates
 from validtime.operators.periods import valid_time_periods
+from validtime.session import session_option
 from validtime.sources.store import SchemaMismatch, TableStore
 
 DATE_DIMENSION = "DATE_DIMENSION"
@@ -147,11 +148,14 @@ def load_fact(source: DataFrame, store: TableStore, table: str, specs=None,
         raw = [F.col(resolve_column(src, d)).alias(f"__vt_day{i}") for i, d in enumerate(dates)]
         checked = src.select(*converted, *raw).observe(
             seen, F.count(F.lit(1)).alias("rows"), F.max(F.xxhash64(*[F.col(c) for c in cols])).alias("digest"))
-        extend_date_dimension(store, distinct_dates(checked, [f"__vt_day{i}" for i in range(len(dates))]))
+        days = distinct_dates(checked, [f"__vt_day{i}" for i in range(len(dates))])
+        with session_option(source.sparkSession, _EXCLUDED_RULES, _keep_observations(source.sparkSession)):
+            extend_date_dimension(store, days)
         source_rows = _observed(seen, "rows")
     if source_rows is None:
         source_rows = checked_count(mapped)
-    rows = mapped if stored is None else anti_join(mapped, stored, cols, null_safe=null_safe)
+    rows = mapped if stored is None else anti_join(mapped, stored, cols, null_safe=null_safe,
+                                                   source_rows=source_rows)
     mode = "first" if stored is None else "reload"
     if source_rows <= single_task_limit(source.sparkSession):
         store.append(numbered_in_one_task(rows, cols, first_free_key(stored)), table)
@@ -162,11 +166,23 @@ def load_fact(source: DataFrame, store: TableStore, table: str, specs=None,
     return LoadResult(table, mode, n)
 
 
+_EXCLUDED_RULES = "spark.sql.adaptive.optimizer.excludedRules"
+_EMPTY_RELATION_RULE = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+
+
+def _keep_observations(spark) -> str:
+    """Excluded adaptive rules plus the one that drops observed metrics of empty results."""
+    current = spark.conf.get(_EXCLUDED_RULES, "") or ""
+    rules = [r for r in current.split(",") if r.strip()]
+    return ",".join(rules + ([] if _EMPTY_RELATION_RULE in rules else [_EMPTY_RELATION_RULE]))
+
+
 def _observed(seen: Observation, name: str) -> int | None:
-    """An observed metric, or None when adaptive execution dropped the observed plan.
+    """An observed metric, or None when it was not reported.
 
-    That happens when the write it rode on turned out empty at run time
-    (every day was already stored); the rows were still all read and checked.
+    Adaptive execution drops the metrics of a plan it replaces by an empty
+    result (every day already stored), so that rule is excluded for the
+    observed write; None is still handled, by counting separately.
     """
     try:
         value = seen.get.get(name)
