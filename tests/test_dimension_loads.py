@@ -94,3 +94,10 @@ def test_bad_dimension_shapes_fail_before_any_write(spark, store, specs):
     with pytest.raises(ValueError):
         load_dimension(postings(spark, BATCH_1), store, "DIM_BAD", specs)
     assert not store.exists("DIM_BAD")
+
+
+def test_transform_forms_equal_the_store_loads(spark, store):
+    from validtime.plans.loads import load_dimension_incremental, load_dimension_initial
+    first = load_dimension_initial(postings(spark, BATCH_1), SPECS)
+    added = load_dimension_incremental(postings(spark, BATCH_1, BATCH_2), first, SPECS)
+    assert rows_of(first.unionByName(added), by_key) == LOAD_2

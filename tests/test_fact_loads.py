@@ -109,3 +109,17 @@ def test_an_empty_source_creates_an_empty_table(spark, store):
     assert store.exists("FACT_EMPTY")
     assert store.read("FACT_EMPTY").columns == ["SRG_KEY", "ITEM", "AMOUNT", "SOLD"]
     assert store.read("FACT_EMPTY").count() == 0
+
+
+def test_transform_forms_equal_the_store_loads(spark, store):
+    from validtime.plans.loads import (
+        load_date_dimension_incremental, load_date_dimension_initial, load_fact_incremental, load_fact_initial,
+    )
+    first = load_fact_initial(sales(spark, BATCH_1), SPECS)
+    added = load_fact_incremental(sales(spark, BATCH_1, BATCH_2), first, SPECS)
+    load_fact(sales(spark, BATCH_1), store, "FACT_SALES", SPECS)
+    load_fact(sales(spark, BATCH_1, BATCH_2), store, "FACT_SALES", SPECS)
+    assert rows_of(first.unionByName(added), key_order) == rows_of(store.read("FACT_SALES"), key_order)
+    days = load_date_dimension_initial(sales(spark, BATCH_1), ["sold_at"])
+    more = load_date_dimension_incremental(sales(spark, BATCH_1, BATCH_2), days, ["sold_at"])
+    assert rows_of(days.unionByName(more), key_order) == rows_of(store.read(DATE_DIMENSION), key_order)

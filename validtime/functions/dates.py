@@ -47,8 +47,8 @@ def month_short(d) -> Column:
     return F.upper(F.date_format(_c(d), "MMM"))
 
 
-def year_text(d) -> Column:
-    """``2024``: four-digit year."""
+def year(d) -> Column:
+    """``2024``: four-digit year, as text."""
     return F.date_format(_c(d), "yyyy")
 
 
@@ -71,7 +71,7 @@ def date_attribute_columns(d) -> list[Column]:
     """The seven date-dimension attributes of one date column, in table order."""
     return [full_date_arabic(d).alias("FULL_DATE_ARABIC"), day_short(d).alias("DAY_SHORT"),
             month_num(d).alias("MONTH_NUM"), month_name(d).alias("MONTH_NAME"),
-            month_short(d).alias("MONTH_SHORT"), year_text(d).alias("YEAR"),
+            month_short(d).alias("MONTH_SHORT"), year(d).alias("YEAR"),
             day_of_week(d).alias("DAY_OF_WEEK")]
 
 

@@ -33,12 +33,20 @@ def _text_length(c, dtype):
     return F.max(F.length(c.cast("string")))
 
 
-def profile_columns(df: DataFrame) -> DataFrame:
+def profile_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Position, SQL type, longest value as text, and a ``type(length)`` label per column.
 
     Lengths count characters for strings and digits plus sign for integers.
-    Time columns are labelled with their bare type name.
+    Time columns are labelled with their bare type name.  ``columns`` limits
+    the profile to some columns; positions stay those of the table.
     """
+    if columns:
+        keep = {c.lower() for c in columns}
+        positions = {n: i + 1 for i, n in enumerate(df.columns)}
+        chosen = profile_columns(df.select(*[c for c in df.columns if c.lower() in keep]))
+        remap = F.create_map(*[x for n in df.columns if n.lower() in keep
+                               for x in (F.lit(n), F.lit(positions[n]))])
+        return chosen.withColumn("position", remap[F.col("column_name")].cast("int"))
     prof = _per_column(df, {"data_length": lambda c, t: _text_length(c, t).cast("int")})
     types = {name: df.schema[name].dataType for name in df.columns}
     type_name = F.create_map(*[x for n, t in types.items() for x in (F.lit(n), F.lit(t.simpleString()))])

@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 
 from validtime.operators.calendar import date_dimension_rows, distinct_dates
 from validtime.operators.keys import (
-    KEY, checked_count, first_free_key, keyed_rows, numbered_in_one_task, single_task_limit, with_tiebreaker,
+    KEY, assign_surrogate_keys, checked_count, first_free_key, keyed_rows, numbered_in_one_task, single_task_limit, with_tiebreaker,
 )
 from validtime.operators.mapping import (
     TIME_SPARK_TYPES, ColumnMap, ColumnSpec, apply_column_mapping, column_label,
@@ -241,3 +241,52 @@ def load_table(source: DataFrame, store: TableStore, column_map: ColumnMap,
     if column_map.kind == "fact":
         return load_fact(source, store, column_map.target_table, column_map.specs, null_safe)
     return load_dimension(source, store, column_map.target_table, column_map.specs, null_safe)
+
+
+# Transform forms of the loads: each returns the keyed rows a load would
+# append, without touching a store, so a caller can write them anywhere
+# (a catalog table, JDBC) or inspect them.  ``target`` is the stored table.
+
+def load_fact_initial(source: DataFrame, specs=None) -> DataFrame:
+    """Every mapped source row, repeats kept, keyed 1..n in column order."""
+    specs = list(specs or identity_specs(source))
+    src = with_tiebreaker(source)
+    mapped = src.select(*[convert_column(src, s) for s in specs], _TIE)
+    return assign_surrogate_keys(mapped, [s.target for s in specs])
+
+
+def load_fact_incremental(source: DataFrame, target: DataFrame, specs=None, null_safe: bool = True) -> DataFrame:
+    """Mapped source rows equal to no stored row, all copies, keyed after the stored maximum."""
+    specs = list(specs or identity_specs(source))
+    src = with_tiebreaker(source)
+    mapped = src.select(*[convert_column(src, s) for s in specs], _TIE)
+    cols = [s.target for s in specs]
+    return assign_surrogate_keys(anti_join(mapped, target, cols, null_safe=null_safe), cols,
+                                 first_free_key(target))
+
+
+def load_date_dimension_initial(source: DataFrame, date_columns: list[str]) -> DataFrame:
+    """Date dimension rows for the days of ``date_columns``, keyed 1..n in day order."""
+    return date_dimension_rows(distinct_dates(source, date_columns))
+
+
+def load_date_dimension_incremental(source: DataFrame, target: DataFrame, date_columns: list[str]) -> DataFrame:
+    """Rows for the days the stored date dimension lacks, keyed after its maximum."""
+    return date_dimension_rows(new_dates(distinct_dates(source, date_columns), target), first_free_key(target))
+
+
+def load_dimension_initial(source: DataFrame, specs) -> DataFrame:
+    """One keyed period per attribute combination."""
+    periods, attrs = dimension_periods(source, specs)
+    return assign_surrogate_keys(periods, attrs)
+
+
+def load_dimension_incremental(source: DataFrame, target: DataFrame, specs, null_safe: bool = True) -> DataFrame:
+    """Recomputed periods equal to no stored version, keyed after the stored maximum.
+
+    ``source`` must be the whole source: periods recomputed from only the
+    newest rows would be shorter than the true ones.
+    """
+    periods, attrs = dimension_periods(source, specs)
+    rows = anti_join(periods, target, [*attrs, START, END], null_safe=null_safe)
+    return assign_surrogate_keys(rows, [*attrs, START, END], first_free_key(target))

@@ -94,6 +94,11 @@ class TableStore:
         write_marker(self.spark, f"{self._log_path(table)}/{self._marker(batch)}")
 
 
+def append_rows(df: DataFrame, store: TableStore, table: str) -> None:
+    """Append ``df`` to ``table`` in ``store``, creating it when absent (schema checked first)."""
+    store.append(df, table)
+
+
 def scan_table(spark: SparkSession, path: str) -> DataFrame:
     """Every row and column of a Parquet source or warehouse table, in declared order."""
     return spark.read.parquet(path)
