@@ -123,3 +123,26 @@ def test_transform_forms_equal_the_store_loads(spark, store):
     days = load_date_dimension_initial(sales(spark, BATCH_1), ["sold_at"])
     more = load_date_dimension_incremental(sales(spark, BATCH_1, BATCH_2), days, ["sold_at"])
     assert rows_of(days.unionByName(more), key_order) == rows_of(store.read(DATE_DIMENSION), key_order)
+
+
+def test_a_new_store_object_continues_the_keys(spark, store):
+    from validtime.sources.store import TableStore
+    load_fact(sales(spark, BATCH_1), store, "FACT_SALES", SPECS)
+    again = TableStore(spark, store.root)
+    load_fact(sales(spark, BATCH_1, BATCH_2), again, "FACT_SALES", SPECS)
+    assert [r[0] for r in rows_of(store.read("FACT_SALES"), key_order)] == list(range(1, 8))
+
+
+def test_prefiltered_reload_gives_the_same_rows(spark, store):
+    from validtime.sources.store import TableStore
+    from validtime.session import scratch_path
+    load_fact(sales(spark, BATCH_1), store, "FACT_SALES", SPECS)
+    load_fact(sales(spark, BATCH_1, BATCH_2), store, "FACT_SALES", SPECS)
+    other = TableStore(spark, scratch_path(spark, "test-store"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1b")
+    try:
+        load_fact(sales(spark, BATCH_1), other, "FACT_SALES", SPECS)
+        load_fact(sales(spark, BATCH_1, BATCH_2), other, "FACT_SALES", SPECS)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert rows_of(other.read("FACT_SALES"), key_order) == rows_of(store.read("FACT_SALES"), key_order)

@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 from validtime.session import delete_own_path, scratch_path
 
 KEY = "SRG_KEY"
-_TIE = "__vt_tie"
+TIEBREAK = "__vt_tie"
 _RID = "__vt_rid"
 _PART = "__vt_range"
 _OFFSET = "__vt_offset"
@@ -62,9 +62,9 @@ def with_tiebreaker(df: DataFrame) -> DataFrame:
     On a file scan the id depends only on the files, so it is the same when a
     lost task is recomputed; it is carried through later joins as a column.
     """
-    if _TIE in df.columns:
+    if TIEBREAK in df.columns:
         return df
-    return df.withColumn(_TIE, F.monotonically_increasing_id())
+    return df.withColumn(TIEBREAK, F.monotonically_increasing_id())
 
 
 def first_free_key(stored: DataFrame | None, key: str = KEY) -> Column:
@@ -92,9 +92,9 @@ def checked_count(df: DataFrame) -> int:
 
 def numbered_in_one_task(df: DataFrame, order_by=None, start: int | Column = 1, key: str = KEY) -> DataFrame:
     """Key rows with one ``row_number()`` window; only for inputs of proven small size."""
-    data_cols = [c for c in df.columns if c != _TIE]
+    data_cols = [c for c in df.columns if c != TIEBREAK]
     orders = ordering(order_by if order_by is not None else data_cols)
-    tie = [F.col(_TIE).asc()] if _TIE in df.columns else []
+    tie = [F.col(TIEBREAK).asc()] if TIEBREAK in df.columns else []
     number = F.row_number().over(Window.orderBy(*orders, *tie))
     return df.select((number - F.lit(1) + _start(start)).cast("bigint").alias(key), *data_cols)
 
@@ -102,11 +102,11 @@ def numbered_in_one_task(df: DataFrame, order_by=None, start: int | Column = 1,
 def stage_sorted(df: DataFrame, order_by=None, path: str | None = None) -> tuple[DataFrame, str]:
     """Globally sort ``df`` and write it with range/position ids; return the staged table."""
     spark = df.sparkSession
-    data_cols = [c for c in df.columns if c != _TIE]
+    data_cols = [c for c in df.columns if c != TIEBREAK]
     orders = ordering(order_by if order_by is not None else data_cols)
     df = with_tiebreaker(df)
     path = path or scratch_path(spark, "keys")
-    (df.orderBy(*orders, F.col(_TIE).asc())
+    (df.orderBy(*orders, F.col(TIEBREAK).asc())
        .select(*data_cols, F.monotonically_increasing_id().alias(_RID))
        .write.parquet(path))
     return spark.read.parquet(path), path
@@ -134,7 +134,7 @@ def assign_surrogate_keys(df: DataFrame, order_by=None, start: int | Column = 1,
     The result does not depend on how ``df`` is partitioned.  Large inputs
     are staged under the shared checkpoint folder and read back lazily.
     """
-    data_cols = [c for c in df.columns if c != _TIE]
+    data_cols = [c for c in df.columns if c != TIEBREAK]
     orders = ordering(order_by if order_by is not None else data_cols)
     df = with_tiebreaker(df)
     if checked_count(df) <= single_task_limit(df.sparkSession):
@@ -149,7 +149,7 @@ def keyed_rows(df: DataFrame, order_by=None, start: int | Column = 1, key: str =
 
     The keyed rows must be written inside the block.
     """
-    data_cols = [c for c in df.columns if c != _TIE]
+    data_cols = [c for c in df.columns if c != TIEBREAK]
     orders = ordering(order_by if order_by is not None else data_cols)
     df = with_tiebreaker(df)
     n = checked_count(df)

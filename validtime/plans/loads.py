@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 
 from validtime.operators.calendar import date_dimension_rows, distinct_dates
 from validtime.operators.keys import (
-    KEY, assign_surrogate_keys, checked_count, first_free_key, keyed_rows, numbered_in_one_task, single_task_limit, with_tiebreaker,
+    KEY, TIEBREAK, assign_surrogate_keys, checked_count, first_free_key, keyed_rows, numbered_in_one_task, single_task_limit, with_tiebreaker,
 )
 from validtime.operators.mapping import (
     TIME_SPARK_TYPES, ColumnMap, ColumnSpec, apply_column_mapping, column_label,
@@ -43,12 +43,11 @@ from validtime.operators.mapping import (
 )
 from validtime.operators.merge import anti_join, new_dates
 from validtime.operators.periods import valid_time_periods
-from validtime.session import session_option
+from validtime.session import keep_observed_metrics
 from validtime.sources.store import SchemaMismatch, TableStore
 
 DATE_DIMENSION = "DATE_DIMENSION"
 START, END = "START_DATE", "END_DATE"
-_TIE = "__vt_tie"
 
 
 @dataclass(frozen=True)
@@ -95,7 +94,8 @@ def drift(stored: T.StructType, requested: T.StructType, skip=(KEY,)) -> list[tu
     return [(n, s.get(n), r.get(n)) for n in names if s.get(n) != r.get(n)]
 
 
-def _check_reload(store: TableStore, table: str, requested: T.StructType) -> DataFrame:
+def check_reload(store: TableStore, table: str, requested: T.StructType) -> DataFrame:
+    """The stored table, after checking that the requested schema matches it (else nothing is written)."""
     stored = store.read(table)
     diff = drift(stored.schema, requested)
     if diff:
@@ -113,7 +113,7 @@ def extend_date_dimension(store: TableStore, days: DataFrame, table: str = DATE_
     """
     existing = store.read_or_none(table)
     new = days if existing is None else new_dates(days, existing, day)
-    store.append(date_dimension_rows(new.select(day), first_free_key(existing), day), table)
+    store.append_keyed(date_dimension_rows(new.select(day), store.first_free_key(table), day), table)
 
 
 def load_fact(source: DataFrame, store: TableStore, table: str, specs=None,
@@ -137,10 +137,10 @@ def load_fact(source: DataFrame, store: TableStore, table: str, specs=None,
     src = with_tiebreaker(source)
     converted = [convert_column(src, s) for s in specs]
     cols = [s.target for s in specs]
-    mapped = src.select(*converted, _TIE)
+    mapped = src.select(*converted, TIEBREAK)
     stored = None
     if store.exists(table):
-        stored = _check_reload(store, table, mapped.drop(_TIE).schema)
+        stored = check_reload(store, table, mapped.drop(TIEBREAK).schema)
     dates = source_date_columns(source, specs)
     source_rows = None
     if dates:
@@ -149,32 +149,43 @@ def load_fact(source: DataFrame, store: TableStore, table: str, specs=None,
         checked = src.select(*converted, *raw).observe(
             seen, F.count(F.lit(1)).alias("rows"), F.max(F.xxhash64(*[F.col(c) for c in cols])).alias("digest"))
         days = distinct_dates(checked, [f"__vt_day{i}" for i in range(len(dates))])
-        with session_option(source.sparkSession, _EXCLUDED_RULES, _keep_observations(source.sparkSession)):
+        with keep_observed_metrics(source.sparkSession):
             extend_date_dimension(store, days)
         source_rows = _observed(seen, "rows")
     if source_rows is None:
         source_rows = checked_count(mapped)
-    rows = mapped if stored is None else anti_join(mapped, stored, cols, null_safe=null_safe,
-                                                   source_rows=source_rows)
+    rows = mapped if stored is None else anti_join(
+        mapped, stored, cols, null_safe=null_safe,
+        source_rows=source_rows if _too_big_to_broadcast(store, table) else None)
     mode = "first" if stored is None else "reload"
     if source_rows <= single_task_limit(source.sparkSession):
-        store.append(numbered_in_one_task(rows, cols, first_free_key(stored)), table)
+        store.append_keyed(numbered_in_one_task(rows, cols, store.first_free_key(table)), table)
         return LoadResult(table, mode, -1)
-    with keyed_rows(rows, cols, first_free_key(stored)) as (keyed, n):
+    with keyed_rows(rows, cols, store.first_free_key(table)) as (keyed, n):
         if mode == "first" or n:
-            store.append(keyed, table)
+            store.append_keyed(keyed, table)
     return LoadResult(table, mode, n)
 
 
-_EXCLUDED_RULES = "spark.sql.adaptive.optimizer.excludedRules"
-_EMPTY_RELATION_RULE = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+def _too_big_to_broadcast(store: TableStore, table: str) -> bool:
+    """Whether the stored table exceeds Spark's broadcast threshold, by its size on disk.
+
+    Only then is the stored side worth pre-filtering for a small reload;
+    below it, the anti join broadcasts the stored rows anyway.
+    """
+    limit = byte_size(store.spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10m"))
+    return limit >= 0 and store.size_in_bytes(table) > limit
+
+
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
+          "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
 
 
-def _keep_observations(spark) -> str:
-    """Excluded adaptive rules plus the one that drops observed metrics of empty results."""
-    current = spark.conf.get(_EXCLUDED_RULES, "") or ""
-    rules = [r for r in current.split(",") if r.strip()]
-    return ",".join(rules + ([] if _EMPTY_RELATION_RULE in rules else [_EMPTY_RELATION_RULE]))
+def byte_size(text: str) -> int:
+    """A Spark byte-size setting such as ``10485760b``, ``10m`` or ``-1``, in bytes."""
+    value = text.strip().lower()
+    digits = value.rstrip("kmgtb")
+    return int(float(digits) * _UNITS[value[len(digits):]])
 
 
 def _observed(seen: Observation, name: str) -> int | None:
@@ -216,14 +227,14 @@ def load_dimension(source: DataFrame, store: TableStore, table: str, specs,
     periods, attrs = dimension_periods(source, specs)
     stored = None
     if store.exists(table):
-        stored = _check_reload(store, table, dimension_schema(periods))
+        stored = check_reload(store, table, dimension_schema(periods))
         rows = anti_join(periods, stored, [*attrs, START, END], null_safe=null_safe)
         order, mode = [*attrs, START, END], "reload"
     else:
         rows, order, mode = periods, attrs, "first"
-    with keyed_rows(rows, order, first_free_key(stored)) as (keyed, n):
+    with keyed_rows(rows, order, store.first_free_key(table)) as (keyed, n):
         if mode == "first" or n:
-            store.append(keyed, table)
+            store.append_keyed(keyed, table)
     return LoadResult(table, mode, n)
 
 
@@ -251,7 +262,7 @@ def load_fact_initial(source: DataFrame, specs=None) -> DataFrame:
     """Every mapped source row, repeats kept, keyed 1..n in column order."""
     specs = list(specs or identity_specs(source))
     src = with_tiebreaker(source)
-    mapped = src.select(*[convert_column(src, s) for s in specs], _TIE)
+    mapped = src.select(*[convert_column(src, s) for s in specs], TIEBREAK)
     return assign_surrogate_keys(mapped, [s.target for s in specs])
 
 
@@ -259,7 +270,7 @@ def load_fact_incremental(source: DataFrame, target: DataFrame, specs=None, null
     """Mapped source rows equal to no stored row, all copies, keyed after the stored maximum."""
     specs = list(specs or identity_specs(source))
     src = with_tiebreaker(source)
-    mapped = src.select(*[convert_column(src, s) for s in specs], _TIE)
+    mapped = src.select(*[convert_column(src, s) for s in specs], TIEBREAK)
     cols = [s.target for s in specs]
     return assign_surrogate_keys(anti_join(mapped, target, cols, null_safe=null_safe), cols,
                                  first_free_key(target))

@@ -30,11 +30,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from validtime.functions.dates import date_attribute_columns
-from validtime.operators.keys import KEY, _TIE, first_free_key, keyed_rows, numbered_in_one_task, with_tiebreaker
+from validtime.operators.keys import KEY, TIEBREAK, first_free_key, keyed_rows, numbered_in_one_task, with_tiebreaker
 from validtime.operators.mapping import convert_column, resolve_column
 from validtime.operators.merge import anti_join, new_dates
 from validtime.plans.loads import (
-    DATE_DIMENSION, END, START, _check_reload, dimension_schema, source_date_columns, split_dimension_specs,
+    DATE_DIMENSION, END, START, check_reload, dimension_schema, source_date_columns, split_dimension_specs,
 )
 from validtime.session import delete_own_path, scratch_path
 from validtime.sources.store import TableStore
@@ -99,10 +99,10 @@ def replay_fact_extracts(source: DataFrame, store: TableStore, table: str, specs
         return 0
     rows = with_tiebreaker(source.filter(F.col(batch_column) >= F.lit(pending[0])))
     cols = [s.target for s in specs]
-    mapped = rows.select(*[convert_column(rows, s) for s in specs], F.col(batch_column).alias(_BATCH), _TIE)
+    mapped = rows.select(*[convert_column(rows, s) for s in specs], F.col(batch_column).alias(_BATCH), TIEBREAK)
     stored = None
     if store.exists(table):
-        stored = _check_reload(store, table, mapped.drop(_BATCH, _TIE).schema)
+        stored = check_reload(store, table, mapped.drop(_BATCH, TIEBREAK).schema)
         mapped = anti_join(mapped, stored, cols)
     renamed = [f"__vt_f{i}" for i in range(len(cols))]
     first = mapped.groupBy(*cols).agg(F.min(_BATCH).alias("__vt_first")).toDF(*renamed, "__vt_first")
@@ -143,7 +143,7 @@ def replay_dimension_extracts(source: DataFrame, store: TableStore, table: str,
     per_batch = mapped.groupBy(*attrs, _BATCH).agg(F.min(t).alias(START), F.max(t).alias(END))
     stored = None
     if store.exists(table):
-        stored = _check_reload(store, table, dimension_schema(per_batch.drop(_BATCH)))
+        stored = check_reload(store, table, dimension_schema(per_batch.drop(_BATCH)))
         prior = stored.groupBy(*attrs).agg(F.min(START).alias(START), F.max(END).alias(END))
         per_batch = per_batch.unionByName(prior.withColumn(_BATCH, F.lit(None).cast(per_batch.schema[_BATCH].dataType)))
     so_far = Window.partitionBy(*attrs).orderBy(F.col(_BATCH).asc_nulls_first()).rowsBetween(

@@ -71,6 +71,12 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (file-system metadata only, no Spark job)."""
+    fs, p = _hadoop_path(spark, path)
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
 def delete_own_path(spark: SparkSession, path: str) -> None:
     """Remove a folder that this library created earlier in the same run."""
     fs, p = _hadoop_path(spark, path)
@@ -115,3 +121,22 @@ def session_option(spark: SparkSession, key: str, value: str):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, old)
+
+
+_EXCLUDED_RULES = "spark.sql.adaptive.optimizer.excludedRules"
+_EMPTY_RELATION_RULE = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+
+
+@contextmanager
+def keep_observed_metrics(spark: SparkSession):
+    """Run the block's jobs so that ``DataFrame.observe`` metrics are always reported.
+
+    Adaptive execution drops the observed metrics of a plan that it replaces
+    by an empty result at run time; that one rule is excluded in the block.
+    """
+    current = spark.conf.get(_EXCLUDED_RULES, "") or ""
+    rules = [r for r in current.split(",") if r.strip()]
+    if _EMPTY_RELATION_RULE not in rules:
+        rules.append(_EMPTY_RELATION_RULE)
+    with session_option(spark, _EXCLUDED_RULES, ",".join(rules)):
+        yield

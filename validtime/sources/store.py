@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from validtime.operators.keys import KEY, first_free_key
 from validtime.operators.mapping import column_label
-from validtime.session import has_data_files, list_dirs, list_names, path_exists, write_marker
+from validtime.session import (
+    has_data_files, keep_observed_metrics, list_dirs, list_names, path_exists, size_in_bytes, write_marker,
+)
 
 META_DIR = "_meta"
 
@@ -30,6 +33,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._next_keys: dict[str, int] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table.upper()}"
@@ -43,6 +47,9 @@ class TableStore:
     def read_or_none(self, table: str) -> DataFrame | None:
         return self.read(table) if self.exists(table) else None
 
+    def size_in_bytes(self, table: str) -> int:
+        return size_in_bytes(self.spark, self.path(table))
+
     def tables(self) -> list[str]:
         return [t for t in list_dirs(self.spark, self.root)
                 if not t.startswith(("_", ".")) and self.exists(t)]
@@ -60,8 +67,38 @@ class TableStore:
     def append(self, df: DataFrame, table: str) -> None:
         """Create ``table`` on the first append, then only ever add rows."""
         self.check_schema(df, table)
+        self._next_keys.pop(table.upper(), None)
         df.write.mode("append").parquet(self.path(table))
 
+    def first_free_key(self, table: str, key: str = KEY) -> Column:
+        """The next key of ``table``: remembered from this store's own last append, else read.
+
+        Reading is a scalar subquery over the stored keys, evaluated inside
+        the job that writes the new rows.  Remembering assumes this store
+        object is the table's only writer, as every load here does.
+        """
+        t = table.upper()
+        if t in self._next_keys:
+            return F.lit(self._next_keys[t]).cast("bigint")
+        return first_free_key(self.read_or_none(t), key)
+
+    def append_keyed(self, df: DataFrame, table: str, key: str = KEY) -> None:
+        """Append keyed rows and remember the table's next key, observed during the write."""
+        t = table.upper()
+        seen = Observation()
+        observed = df.observe(seen, F.max(key).alias("top"), F.count(F.lit(1)).alias("rows"))
+        known = self._next_keys.pop(t, None)
+        with keep_observed_metrics(self.spark):
+            self.append(observed, t)
+        try:
+            metrics = seen.get
+        except Exception:
+            return
+        if metrics.get("top") is not None:
+            self._next_keys[t] = int(metrics["top"]) + 1
+        elif metrics.get("rows") == 0 and known is not None:
+            self._next_keys[t] = known
+
     def row_counts(self) -> DataFrame:
         """One row per table with its row count; counted by Spark, table by table."""
         parts = [self.read(t).agg(F.count(F.lit(1)).alias("row_count"))
