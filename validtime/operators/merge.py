@@ -16,10 +16,10 @@ aggregation, so a stored row repeated a million times moves as one row per
 task, and the build side of the join has no hot key.  A hot key on the
 source side is split by adaptive execution's skew-join handling.
 
-When the caller knows the source is small (``source_rows`` at most
-``validtime.merge.broadcastRows``, default one million), the stored side is
-first cut down to the rows that match some source row, with a broadcast
-semi join against the source's distinct keys.  The stored table, which can
+When the caller has measured the source's compared values and they fit
+``validtime.merge.broadcastBytes`` (default 64 MiB), the stored side is first cut down to the rows that match
+some source row, with a broadcast semi join against the source's distinct
+keys.  The stored table, which can
 be far larger than a reload's source, is then scanned once and never
 shuffled; the result is the same.
 """
@@ -30,6 +30,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from validtime.functions.dates import full_date_arabic
 
@@ -39,26 +40,49 @@ def _match(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], null
     return reduce(lambda x, y: x & y, conds)
 
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 
 
 def broadcast_limit(spark) -> int:
-    """Most source rows whose distinct keys are broadcast to pre-filter the stored side."""
-    return int(spark.conf.get("validtime.merge.broadcastRows", str(BROADCAST_ROWS)))
+    """Most estimated bytes of source keys that are broadcast to pre-filter the stored side."""
+    return int(spark.conf.get("validtime.merge.broadcastBytes", str(BROADCAST_BYTES)))
+
+
+def value_bytes(df: DataFrame, columns: list[str]):
+    """Per-row bytes of ``columns``: UTF-8 length of text, Spark's fixed width otherwise.
+
+    Summed over the rows (one aggregate), it is the measured size of the
+    values, which bounds the size of their distinct keys when broadcast.
+    """
+    parts = []
+    for c in columns:
+        dtype = df.schema[c].dataType
+        if isinstance(dtype, (T.StringType, T.BinaryType)):
+            parts.append(F.coalesce(F.octet_length(F.col(c)), F.lit(0)) + F.lit(4))
+        elif isinstance(dtype, T.DecimalType):
+            parts.append(F.lit(8 if dtype.precision <= 18 else 16))
+        elif isinstance(dtype, (T.IntegerType, T.DateType, T.FloatType)):
+            parts.append(F.lit(4))
+        elif isinstance(dtype, (T.ByteType, T.BooleanType, T.ShortType)):
+            parts.append(F.lit(2))
+        else:
+            parts.append(F.lit(8))
+    return reduce(lambda a, b: a + b, parts).cast("bigint")
 
 
 def anti_join(source: DataFrame, target: DataFrame, columns: list[str],
               target_columns: list[str] | None = None, null_safe: bool = True,
-              source_rows: int | None = None) -> DataFrame:
+              source_bytes: int | None = None) -> DataFrame:
     """Source rows whose ``columns`` equal no target row's ``target_columns``.
 
-    ``source_rows``, when given, is a proven upper bound on the source's row
-    count; under the broadcast limit it enables the semi-join pre-filter.
+    ``source_bytes``, when given, is the measured size of the source's
+    compared values (see :func:`value_bytes`); within the broadcast limit
+    it enables the semi-join pre-filter.
     """
     target_columns = target_columns or columns
     renamed = [f"__vt_t{i}" for i in range(len(columns))]
     stored = target.select(*[F.col(c).alias(r) for c, r in zip(target_columns, renamed)])
-    if source_rows is not None and source_rows <= broadcast_limit(source.sparkSession):
+    if source_bytes is not None and source_bytes <= broadcast_limit(source.sparkSession):
         probe = [f"__vt_p{i}" for i in range(len(columns))]
         keys = source.select(*[F.col(c).alias(p) for c, p in zip(columns, probe)]).dropDuplicates()
         stored = stored.join(F.broadcast(keys), _match(stored, keys, list(zip(renamed, probe)), null_safe),

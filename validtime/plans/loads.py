@@ -41,7 +41,7 @@ from validtime.operators.mapping import (
     TIME_SPARK_TYPES, ColumnMap, ColumnSpec, apply_column_mapping, column_label,
     convert_column, resolve_column, target_type,
 )
-from validtime.operators.merge import anti_join, new_dates
+from validtime.operators.merge import anti_join, new_dates, value_bytes
 from validtime.operators.periods import valid_time_periods
 from validtime.session import keep_observed_metrics
 from validtime.sources.store import SchemaMismatch, TableStore
@@ -142,21 +142,24 @@ def load_fact(source: DataFrame, store: TableStore, table: str, specs=None,
     if store.exists(table):
         stored = check_reload(store, table, mapped.drop(TIEBREAK).schema)
     dates = source_date_columns(source, specs)
-    source_rows = None
+    source_rows = source_bytes = None
     if dates:
         seen = Observation()
         raw = [F.col(resolve_column(src, d)).alias(f"__vt_day{i}") for i, d in enumerate(dates)]
-        checked = src.select(*converted, *raw).observe(
-            seen, F.count(F.lit(1)).alias("rows"), F.max(F.xxhash64(*[F.col(c) for c in cols])).alias("digest"))
+        picked = src.select(*converted, *raw)
+        checked = picked.observe(
+            seen, F.count(F.lit(1)).alias("rows"), F.max(F.xxhash64(*[F.col(c) for c in cols])).alias("digest"),
+            F.sum(value_bytes(picked, cols)).alias("bytes"))
         days = distinct_dates(checked, [f"__vt_day{i}" for i in range(len(dates))])
         with keep_observed_metrics(source.sparkSession):
             extend_date_dimension(store, days)
         source_rows = _observed(seen, "rows")
+        source_bytes = _observed(seen, "bytes") if source_rows is not None else None
     if source_rows is None:
         source_rows = checked_count(mapped)
     rows = mapped if stored is None else anti_join(
         mapped, stored, cols, null_safe=null_safe,
-        source_rows=source_rows if _too_big_to_broadcast(store, table) else None)
+        source_bytes=source_bytes if _too_big_to_broadcast(store, table) else None)
     mode = "first" if stored is None else "reload"
     if source_rows <= single_task_limit(source.sparkSession):
         store.append_keyed(numbered_in_one_task(rows, cols, store.first_free_key(table)), table)

@@ -35,9 +35,8 @@ def _time_text(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DateType):
         return F.date_format(c, "yyyy-MM-dd")
     whole = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    micros = F.unix_micros(c.cast("timestamp")) if isinstance(dtype, T.TimestampNTZType) else F.unix_micros(c)
-    fraction = F.pmod(micros, F.lit(1_000_000))
-    return F.when(fraction == 0, whole).otherwise(F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    has_fraction = F.date_format(c, "SSSSSS") != F.lit("000000")
+    return F.when(has_fraction, F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")).otherwise(whole)
 
 
 def csv_text_columns(df: DataFrame) -> DataFrame:
