@@ -45,12 +45,12 @@ PAIRS = {
     "dimension_latest_versions": (periods.dimension_latest_versions, periods.STAFF_DEPOT_LATEST_VERSIONS_SQL),
     "fact_first_load": (facts.fact_first_load, facts.SHIPMENT_FACT_FIRST_LOAD_SQL),
     "fact_reload": (facts.fact_reload, facts.SHIPMENT_FACT_RELOAD_SQL),
-    "fact_reload_reference_nulls": (facts.fact_reload_reference_nulls, facts.SHIPMENT_FACT_RELOAD_PLAIN_EQUALITY_SQL),
+    "fact_reload_plain_equality": (facts.fact_reload_plain_equality, facts.SHIPMENT_FACT_RELOAD_PLAIN_EQUALITY_SQL),
     "date_dimension_first_load": (calendar.date_dimension_first_load, calendar.SHIPMENT_DATE_DIMENSION_SQL),
     "date_dimension_reload": (calendar.date_dimension_reload, calendar.SHIPMENT_DATE_DIMENSION_RELOAD_SQL),
     "dimension_first_load": (periods.dimension_first_load, periods.STAFF_DEPOT_PERIODS_SQL),
     "dimension_reload": (periods.dimension_reload, periods.STAFF_DEPOT_RELOAD_SQL),
-    "dimension_reload_reference_nulls": (periods.dimension_reload_reference_nulls,
+    "dimension_reload_plain_equality": (periods.dimension_reload_plain_equality,
                                          periods.STAFF_DEPOT_RELOAD_PLAIN_EQUALITY_SQL),
     "resume_fact_load_after_stop": (facts.resume_fact_load_after_stop, facts.SHIPMENT_FACT_FIRST_LOAD_SQL),
     "orders_dimension_reload": (periods.orders_dimension_reload, periods.ORDERS_DIMENSION_RELOAD_SQL),

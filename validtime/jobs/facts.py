@@ -78,7 +78,7 @@ def fact_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 SHIPMENT_FACT_RELOAD_SQL = _shipment_reload_sql(True)
 
 
-def fact_reload_reference_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_reload_plain_equality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same reload with plain equality: rows holding a NULL are inserted again."""
     cmap, store = _shipments_reloaded(spark, data_dir, False, "shipment-reload-eq")
     return store.read(cmap.target_table)
@@ -166,7 +166,7 @@ SELECT (SELECT count(*) FROM first_load) + row_number() OVER (ORDER BY {_ORDERS_
 
 
 def depot_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First load of the depots reference table as a fact (its only date is mostly NULL)."""
+    """First load of the depots lookup table as a fact (its only date is mostly NULL)."""
     cmap = column_map(spark, data_dir, "depot_fact")
     store = new_store(spark, "depot-fact")
     load_table(map_source(spark, data_dir, cmap), store, cmap)

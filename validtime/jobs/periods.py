@@ -145,7 +145,7 @@ def dimension_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 STAFF_DEPOT_RELOAD_SQL = _staff_reload_sql(True)
 
 
-def dimension_reload_reference_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+def dimension_reload_plain_equality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same reload with plain equality: periods holding a NULL are appended again."""
     cmap, store = _staff_reloaded(spark, data_dir, False, "staff-depot-reload-eq")
     return store.read(cmap.target_table)

@@ -72,7 +72,7 @@ def read_column_map(maps: DataFrame, map_name: str) -> ColumnMap:
     """Read one map from a table shaped like ``column_maps``.
 
     The map is configuration (one row per chosen column), so it is collected
-    to the driver; the data it applies to never is.
+    to the Spark driver; the data it applies to never is.
     """
     rows = (
         maps.filter(F.col("map_name") == map_name)
