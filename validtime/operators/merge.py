@@ -28,18 +28,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from validtime.functions.dates import full_date_arabic
 
 
-def _match(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], null_safe: bool):
-    conds = [(left[a].eqNullSafe(right[b]) if null_safe else left[a] == right[b]) for a, b in pairs]
-    return reduce(lambda x, y: x & y, conds)
-
-
 BROADCAST_BYTES = 64 << 20
 
 
@@ -70,25 +65,76 @@ def value_bytes(df: DataFrame, columns: list[str]):
     return reduce(lambda a, b: a + b, parts).cast("bigint")
 
 
+def _default(dtype: T.DataType) -> Column:
+    """The value a NULL is replaced by in a NULL-safe key (its NULL flag tells them apart)."""
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return F.lit("1970-01-01").cast(dtype)
+    if isinstance(dtype, T.BinaryType):
+        return F.lit("").cast("binary")
+    return F.lit(0).cast(dtype)
+
+
+def null_safe_keys(df: DataFrame, columns: list[str], prefix: str) -> list[Column]:
+    """Join keys equal exactly when the columns are NULL-safe equal: value-or-default and is-NULL.
+
+    Keys of this form partition the stored side's de-duplication exactly as
+    the anti join needs, so the stored rows move in one shuffle.
+    """
+    keys = []
+    for i, c in enumerate(columns):
+        dtype = df.schema[c].dataType
+        value = F.col(c)
+        if isinstance(dtype, (T.DoubleType, T.FloatType)):
+            # Floating keys compare by their exact text, -0.0 folded into 0,
+            # so the key needs no float normalization and keeps its partitioning.
+            value = F.when(value == 0, F.lit("0")).otherwise(value.cast("string"))
+            dtype = T.StringType()
+        keys.append(F.coalesce(value, _default(dtype)).alias(f"{prefix}v{i}"))
+        keys.append(F.col(c).isNull().alias(f"{prefix}n{i}"))
+    return keys
+
+
 def anti_join(source: DataFrame, target: DataFrame, columns: list[str],
               target_columns: list[str] | None = None, null_safe: bool = True,
               source_bytes: int | None = None) -> DataFrame:
     """Source rows whose ``columns`` equal no target row's ``target_columns``.
 
+    NULL-safe matching joins on explicit key columns (value or default, and
+    a NULL flag), so the stored side's de-duplication is partitioned exactly
+    as the join needs and the stored rows are shuffled once.
+
     ``source_bytes``, when given, is the measured size of the source's
     compared values (see :func:`value_bytes`); within the broadcast limit
     it enables the semi-join pre-filter.
     """
     target_columns = target_columns or columns
-    renamed = [f"__vt_t{i}" for i in range(len(columns))]
-    stored = target.select(*[F.col(c).alias(r) for c, r in zip(target_columns, renamed)])
+    if null_safe:
+        s_keys = null_safe_keys(source, columns, "__vt_s")
+        t_keys = null_safe_keys(target, target_columns, "__vt_t")
+    else:
+        s_keys = [F.col(c).alias(f"__vt_sv{i}") for i, c in enumerate(columns)]
+        t_keys = [F.col(c).alias(f"__vt_tv{i}") for i, c in enumerate(target_columns)]
+    s_names = [f"__vt_s{k}" for k in _key_suffixes(len(columns), null_safe)]
+    t_names = [f"__vt_t{k}" for k in _key_suffixes(len(columns), null_safe)]
+    keyed = source.select("*", *s_keys)
+    stored = target.select(*t_keys)
     if source_bytes is not None and source_bytes <= broadcast_limit(source.sparkSession):
-        probe = [f"__vt_p{i}" for i in range(len(columns))]
-        keys = source.select(*[F.col(c).alias(p) for c, p in zip(columns, probe)]).dropDuplicates()
-        stored = stored.join(F.broadcast(keys), _match(stored, keys, list(zip(renamed, probe)), null_safe),
-                             "left_semi")
-    stored = stored.dropDuplicates()
-    return source.join(stored, _match(source, stored, list(zip(columns, renamed)), null_safe), "left_anti")
+        probe = keyed.select(*s_names).dropDuplicates()
+        stored = stored.join(F.broadcast(probe), _equal(t_names, s_names), "left_semi")
+    stored = stored.groupBy(*t_names).agg(F.count(F.lit(1)).alias("__vt_copies")).select(*t_names)
+    return keyed.join(stored, _equal(s_names, t_names), "left_anti").drop(*s_names)
+
+
+def _key_suffixes(n: int, null_safe: bool) -> list[str]:
+    return [x for i in range(n) for x in ((f"v{i}", f"n{i}") if null_safe else (f"v{i}",))]
+
+
+def _equal(left: list[str], right: list[str]) -> Column:
+    return reduce(lambda x, y: x & y, [F.col(a) == F.col(b) for a, b in zip(left, right)])
 
 
 def new_fact_rows(source: DataFrame, target: DataFrame, null_safe: bool = True,
