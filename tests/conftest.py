@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-from datetime import datetime
 
 import pytest
 from pyspark.sql import SparkSession
@@ -42,17 +41,3 @@ def small_dir(tables_root) -> str:
 @pytest.fixture
 def store(spark) -> TableStore:
     return TableStore(spark, scratch_path(spark, "test-store"))
-
-
-def ts(text: str | None):
-    """A naive timestamp from ``YYYY-MM-DD[ HH:MM:SS]`` text."""
-    if text is None:
-        return None
-    return datetime.fromisoformat(text)
-
-
-def rows_of(df, order=None):
-    """The rows of ``df`` as tuples, sorted by ``order`` (default: all columns)."""
-    data = [tuple(r) for r in df.collect()]
-    key = order or (lambda t: tuple((x is None, x if x is not None else 0) for x in t))
-    return sorted(data, key=key)

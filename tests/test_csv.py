@@ -8,7 +8,7 @@ import os
 from validtime.session import scratch_path
 from validtime.sources.csv import export_csv, read_csv_export
 
-from conftest import ts
+from warehouse_rows import ts
 
 
 def written_bytes(path: str) -> bytes:

@@ -10,7 +10,7 @@ from validtime.operators.merge import new_dimension_members
 from validtime.operators.periods import latest_versions, valid_time_periods
 from validtime.plans.loads import load_dimension
 
-from conftest import rows_of, ts
+from warehouse_rows import rows_of, ts
 
 SCHEMA = "emp_id bigint, dept string, seen_at timestamp_ntz"
 BATCH_1 = [(1, "SALES", ts("2020-01-01")), (1, "SALES", ts("2020-02-01")), (1, "OPS", ts("2020-03-01")),

@@ -10,7 +10,7 @@ from validtime.operators.mapping import ColumnSpec
 from validtime.plans.loads import DATE_DIMENSION, load_fact
 from validtime.sources.store import SchemaMismatch
 
-from conftest import rows_of, ts
+from warehouse_rows import rows_of, ts
 
 SCHEMA = "item string, amount double, sold_at timestamp_ntz"
 BATCH_1 = [("pen", 2.5, ts("2024-02-29 09:00:00")), ("pen", 2.5, ts("2024-02-29 09:00:00")),

@@ -26,11 +26,10 @@ def test_reload_anti_join_is_an_equi_join_on_mapped_columns(spark, small_dir):
     source = apply_column_mapping(map_source(spark, small_dir, cmap), cmap.specs)
     stored = apply_column_mapping(before(map_source(spark, small_dir, cmap), "extracted_at",
                                          EARLIER_EXTRACTS_BEFORE), cmap.specs)
-    for hint in (None, 1000):
-        plan = plan_text(anti_join(source, stored, [s.target for s in cmap.specs], source_bytes=hint))
-        assert "LeftAnti" in plan
-        assert not any(word in plan for word in FORBIDDEN)
-        assert "note" not in plan.split("ReadSchema")[1].split("\n")[0]
+    plan = plan_text(anti_join(source, stored, [s.target for s in cmap.specs]))
+    assert "LeftAnti" in plan
+    assert not any(word in plan for word in FORBIDDEN)
+    assert "note" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
 def test_periods_aggregate_partially_before_the_shuffle(spark, small_dir):

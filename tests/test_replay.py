@@ -10,7 +10,7 @@ from validtime.plans.replay import replay_date_dimension, replay_dimension_extra
 from validtime.session import scratch_path
 from validtime.sources.store import TableStore
 
-from conftest import rows_of, ts
+from warehouse_rows import rows_of, ts
 
 SCHEMA = "item string, dept string, sold_at timestamp_ntz, extracted_at timestamp_ntz"
 E1, E2, E3 = ts("2024-02-01 02:00:00"), ts("2024-03-01 02:00:00"), ts("2024-04-01 02:00:00")

@@ -11,7 +11,7 @@ from validtime.sources.store import TableStore
 from validtime.streaming.loads import fact_batch_writer, read_arriving_files, run_stream
 from validtime.streaming.periods import current_periods, stream_periods
 
-from conftest import rows_of, ts
+from warehouse_rows import rows_of, ts
 
 SCHEMA = "emp_id bigint, depot string, seen_at timestamp_ntz, extracted_at timestamp_ntz"
 E1, E2 = ts("2020-02-01 02:00:00"), ts("2020-03-01 02:00:00")
@@ -50,10 +50,10 @@ def test_fact_stream_matches_the_replay_and_survives_a_failed_batch(spark):
     store = TableStore(spark, scratch_path(spark, "stream-store"))
     schema = spark.createDataFrame([], SCHEMA).schema
     arrive(spark, folder, FIRST, "a")
-    run_stream(read_arriving_files(spark, folder, schema), fact_batch_writer(store, "F", specs),
+    run_stream(read_arriving_files(spark, folder, schema), fact_batch_writer(store, "F", specs, checkpoint),
                checkpoint).awaitTermination()
     arrive(spark, folder, LATE, "b")
-    write = fact_batch_writer(store, "F", specs)
+    write = fact_batch_writer(store, "F", specs, checkpoint)
 
     def stop_inside_the_batch(batch, batch_id):
         from validtime.plans.loads import DATE_DIMENSION, load_date_dimension

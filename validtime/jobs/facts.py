@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -230,6 +231,10 @@ def load_table_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.row_counts()
 
 
+#: Spark's error condition for the checks that conversions make with raise_error.
+VALUE_DOES_NOT_FIT = "USER_RAISED_EXCEPTION"
+
+
 def run_all_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nightly run: load every map into one store independently; report loaded and failed maps."""
     maps = read_table(spark, data_dir, "column_maps")
@@ -239,7 +244,9 @@ def run_all_maps(spark: SparkSession, data_dir: str) -> DataFrame:
         cmap = read_column_map(maps, name)
         try:
             load_table(map_source(spark, data_dir, cmap), store, cmap)
-        except Exception as err:
+        except PySparkException as err:
+            if VALUE_DOES_NOT_FIT not in str(err):
+                raise
             if store.exists(cmap.target_table):
                 raise RuntimeError(f"failed map {name} left table {cmap.target_table} behind") from err
             parts.append(spark.range(1).select(

@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-import shlex
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,13 +25,8 @@ from validtime.operators.mapping import resolve_column
 
 def search_terms(text: str | None) -> list[str]:
     """Split search text into terms; a double-quoted phrase is one term."""
-    if not text or not text.strip():
-        return []
-    try:
-        parts = shlex.split(text, posix=True)
-    except ValueError:
-        parts = text.split()
-    return [p.lower() for p in parts if p]
+    parts = re.findall(r'"([^"]*)"|(\S+)', text or "")
+    return [term.lower() for phrase, word in parts if (term := phrase or word)]
 
 
 def search_condition(df: DataFrame, text: str | None, columns: list[str] | None = None) -> Column | None:

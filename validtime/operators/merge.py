@@ -13,15 +13,10 @@ or sort-merge equi joins, never as nested loops.
 
 The stored side is reduced to its distinct rows first: that is a partial
 aggregation, so a stored row repeated a million times moves as one row per
-task, and the build side of the join has no hot key.  A hot key on the
-source side is split by adaptive execution's skew-join handling.
-
-When the caller has measured the source's compared values and they fit
-``validtime.merge.broadcastBytes`` (default 64 MiB), the stored side is first cut down to the rows that match
-some source row, with a broadcast semi join against the source's distinct
-keys.  The stored table, which can
-be far larger than a reload's source, is then scanned once and never
-shuffled; the result is the same.
+task, and the build side of the join has no hot key.  The distinct rows are
+then shuffled once more for the join itself, because adaptive execution only
+splits a hot key of the source when both sides of the join come straight from
+a shuffle.  Spark chooses between a broadcast and a shuffled join.
 """
 
 from __future__ import annotations
@@ -35,36 +30,6 @@ from pyspark.sql import types as T
 from validtime.functions.dates import full_date_arabic
 
 
-BROADCAST_BYTES = 64 << 20
-
-
-def broadcast_limit(spark) -> int:
-    """Most estimated bytes of source keys that are broadcast to pre-filter the stored side."""
-    return int(spark.conf.get("validtime.merge.broadcastBytes", str(BROADCAST_BYTES)))
-
-
-def value_bytes(df: DataFrame, columns: list[str]):
-    """Per-row bytes of ``columns``: UTF-8 length of text, Spark's fixed width otherwise.
-
-    Summed over the rows (one aggregate), it is the measured size of the
-    values, which bounds the size of their distinct keys when broadcast.
-    """
-    parts = []
-    for c in columns:
-        dtype = df.schema[c].dataType
-        if isinstance(dtype, (T.StringType, T.BinaryType)):
-            parts.append(F.coalesce(F.octet_length(F.col(c)), F.lit(0)) + F.lit(4))
-        elif isinstance(dtype, T.DecimalType):
-            parts.append(F.lit(8 if dtype.precision <= 18 else 16))
-        elif isinstance(dtype, (T.IntegerType, T.DateType, T.FloatType)):
-            parts.append(F.lit(4))
-        elif isinstance(dtype, (T.ByteType, T.BooleanType, T.ShortType)):
-            parts.append(F.lit(2))
-        else:
-            parts.append(F.lit(8))
-    return reduce(lambda a, b: a + b, parts).cast("bigint")
-
-
 def _default(dtype: T.DataType) -> Column:
     """The value a NULL is replaced by in a NULL-safe key (its NULL flag tells them apart)."""
     if isinstance(dtype, T.StringType):
@@ -81,8 +46,7 @@ def _default(dtype: T.DataType) -> Column:
 def null_safe_keys(df: DataFrame, columns: list[str], prefix: str) -> list[Column]:
     """Join keys equal exactly when the columns are NULL-safe equal: value-or-default and is-NULL.
 
-    Keys of this form partition the stored side's de-duplication exactly as
-    the anti join needs, so the stored rows move in one shuffle.
+    Being plain equalities, they plan as hash or sort-merge joins.
     """
     keys = []
     for i, c in enumerate(columns):
@@ -99,17 +63,11 @@ def null_safe_keys(df: DataFrame, columns: list[str], prefix: str) -> list[Colum
 
 
 def anti_join(source: DataFrame, target: DataFrame, columns: list[str],
-              target_columns: list[str] | None = None, null_safe: bool = True,
-              source_bytes: int | None = None) -> DataFrame:
+              target_columns: list[str] | None = None, null_safe: bool = True) -> DataFrame:
     """Source rows whose ``columns`` equal no target row's ``target_columns``.
 
-    NULL-safe matching joins on explicit key columns (value or default, and
-    a NULL flag), so the stored side's de-duplication is partitioned exactly
-    as the join needs and the stored rows are shuffled once.
-
-    ``source_bytes``, when given, is the measured size of the source's
-    compared values (see :func:`value_bytes`); within the broadcast limit
-    it enables the semi-join pre-filter.
+    NULL-safe matching joins on explicit key columns: value or default, and a
+    NULL flag.
     """
     target_columns = target_columns or columns
     if null_safe:
@@ -122,10 +80,8 @@ def anti_join(source: DataFrame, target: DataFrame, columns: list[str],
     t_names = [f"__vt_t{k}" for k in _key_suffixes(len(columns), null_safe)]
     keyed = source.select("*", *s_keys)
     stored = target.select(*t_keys)
-    if source_bytes is not None and source_bytes <= broadcast_limit(source.sparkSession):
-        probe = keyed.select(*s_names).dropDuplicates()
-        stored = stored.join(F.broadcast(probe), _equal(t_names, s_names), "left_semi")
-    stored = stored.groupBy(*t_names).agg(F.count(F.lit(1)).alias("__vt_copies")).select(*t_names)
+    # Grouped as one value, the distinct rows are not yet placed as the join needs them.
+    stored = stored.select(F.struct(*t_names).alias("__vt_row")).distinct().select("__vt_row.*")
     return keyed.join(stored, _equal(s_names, t_names), "left_anti").drop(*s_names)
 
 

@@ -41,7 +41,7 @@ from validtime.operators.mapping import (
     TIME_SPARK_TYPES, ColumnMap, ColumnSpec, apply_column_mapping, column_label,
     convert_column, resolve_column, target_type,
 )
-from validtime.operators.merge import anti_join, new_dates, value_bytes
+from validtime.operators.merge import anti_join, new_dates
 from validtime.operators.periods import valid_time_periods
 from validtime.session import keep_observed_metrics
 from validtime.sources.store import SchemaMismatch, TableStore
@@ -74,10 +74,8 @@ def split_dimension_specs(source: DataFrame, specs) -> tuple[list[ColumnSpec], C
     The date column may be anywhere in the map.  A map with no date, several
     dates or no attribute is rejected before anything is written.
     """
-    dates = [s for s in specs if s.type_upper == "DATE"]
-    if not dates:
-        dates = [s for s in specs if s.type_upper is None and isinstance(
-            target_type(s, source.schema[resolve_column(source, s.source)].dataType)[0], TIME_SPARK_TYPES)]
+    dates = [s for s in specs if s.type_upper == "DATE" or s.type_upper is None and isinstance(
+        target_type(s, source.schema[resolve_column(source, s.source)].dataType)[0], TIME_SPARK_TYPES)]
     attrs = [s for s in specs if s not in dates]
     if len(dates) != 1:
         raise ValueError(f"a dimension map needs exactly one date column, found {len(dates)}")
@@ -100,6 +98,9 @@ def check_reload(store: TableStore, table: str, requested: T.StructType) -> Data
     diff = drift(stored.schema, requested)
     if diff:
         raise SchemaMismatch(f"the map differs from stored table {table}: {diff}")
+    held, wanted = ([f.name.upper() for f in schema if f.name.upper() != KEY] for schema in (stored.schema, requested))
+    if held != wanted:
+        raise SchemaMismatch(f"the map has the columns of stored table {table} in another order: {wanted}")
     return stored
 
 
@@ -142,24 +143,20 @@ def load_fact(source: DataFrame, store: TableStore, table: str, specs=None,
     if store.exists(table):
         stored = check_reload(store, table, mapped.drop(TIEBREAK).schema)
     dates = source_date_columns(source, specs)
-    source_rows = source_bytes = None
+    source_rows = None
     if dates:
         seen = Observation()
         raw = [F.col(resolve_column(src, d)).alias(f"__vt_day{i}") for i, d in enumerate(dates)]
         picked = src.select(*converted, *raw)
         checked = picked.observe(
-            seen, F.count(F.lit(1)).alias("rows"), F.max(F.xxhash64(*[F.col(c) for c in cols])).alias("digest"),
-            F.sum(value_bytes(picked, cols)).alias("bytes"))
+            seen, F.count(F.lit(1)).alias("rows"), F.max(F.xxhash64(*[F.col(c) for c in cols])).alias("digest"))
         days = distinct_dates(checked, [f"__vt_day{i}" for i in range(len(dates))])
         with keep_observed_metrics(source.sparkSession):
             extend_date_dimension(store, days)
         source_rows = _observed(seen, "rows")
-        source_bytes = _observed(seen, "bytes") if source_rows is not None else None
     if source_rows is None:
         source_rows = checked_count(mapped)
-    rows = mapped if stored is None else anti_join(
-        mapped, stored, cols, null_safe=null_safe,
-        source_bytes=source_bytes if _too_big_to_broadcast(store, table) else None)
+    rows = mapped if stored is None else anti_join(mapped, stored, cols, null_safe=null_safe)
     mode = "first" if stored is None else "reload"
     if source_rows <= single_task_limit(source.sparkSession):
         store.append_keyed(numbered_in_one_task(rows, cols, store.first_free_key(table)), table)
@@ -170,27 +167,6 @@ def load_fact(source: DataFrame, store: TableStore, table: str, specs=None,
     return LoadResult(table, mode, n)
 
 
-def _too_big_to_broadcast(store: TableStore, table: str) -> bool:
-    """Whether the stored table exceeds Spark's broadcast threshold, by its size on disk.
-
-    Only then is the stored side worth pre-filtering for a small reload;
-    below it, the anti join broadcasts the stored rows anyway.
-    """
-    limit = byte_size(store.spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10m"))
-    return limit >= 0 and store.size_in_bytes(table) > limit
-
-
-_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
-          "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
-
-
-def byte_size(text: str) -> int:
-    """A Spark byte-size setting such as ``10485760b``, ``10m`` or ``-1``, in bytes."""
-    value = text.strip().lower()
-    digits = value.rstrip("kmgtb")
-    return int(float(digits) * _UNITS[value[len(digits):]])
-
-
 def _observed(seen: Observation, name: str) -> int | None:
     """An observed metric, or None when it was not reported.
 

@@ -26,8 +26,9 @@ what is stored, so a stop at any point neither loses nor repeats a row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from validtime.functions.dates import date_attribute_columns
 from validtime.operators.keys import KEY, TIEBREAK, first_free_key, keyed_rows, numbered_in_one_task, with_tiebreaker
@@ -43,9 +44,24 @@ _BATCH = "__vt_batch"
 
 
 def batch_values(source: DataFrame, batch_column: str) -> list:
-    """The distinct batch values in ascending order (one per extract, so few)."""
-    rows = source.select(batch_column).where(F.col(batch_column).isNotNull()).distinct().orderBy(batch_column)
-    return [r[0] for r in rows.collect()]
+    """The distinct batch values in ascending order (one per extract, so few).
+
+    A row without a batch would belong to no extract, so it is an error.
+    """
+    values = [r[0] for r in source.select(batch_column).distinct().collect()]
+    if None in values:
+        raise ValueError(f"rows without a value in {batch_column} belong to no extract")
+    return sorted(values)
+
+
+def batch_literal(df: DataFrame, batch_column: str, value) -> Column:
+    """A collected batch value as a literal of its column's type.
+
+    A Python time would become a time of this process's zone; written as
+    text, a time without a zone stays as it is.
+    """
+    kind = df.schema[batch_column].dataType
+    return F.lit(str(value)).cast(kind) if isinstance(kind, T.TimestampNTZType) else F.lit(value)
 
 
 def pending_batches(source: DataFrame, store: TableStore, table: str, batch_column: str) -> list:
@@ -87,7 +103,7 @@ def _commit(store: TableStore, pending: list, parts: list[tuple[str, DataFrame,
     for i, value in enumerate(pending):
         for table, staged, counts, create in parts:
             if counts.get(value, 0) or (create and i == 0 and not store.exists(table)):
-                store.append(staged.filter(F.col(_BATCH) == F.lit(value)).drop(_BATCH), table)
+                store.append(staged.filter(F.col(_BATCH) == batch_literal(staged, _BATCH, value)).drop(_BATCH), table)
         store.mark_loaded(log_table, str(value))
 
 
@@ -97,7 +113,7 @@ def replay_fact_extracts(source: DataFrame, store: TableStore, table: str, specs
     pending = pending_batches(source, store, table, batch_column)
     if not pending:
         return 0
-    rows = with_tiebreaker(source.filter(F.col(batch_column) >= F.lit(pending[0])))
+    rows = with_tiebreaker(source.filter(F.col(batch_column) >= batch_literal(source, batch_column, pending[0])))
     cols = [s.target for s in specs]
     mapped = rows.select(*[convert_column(rows, s) for s in specs], F.col(batch_column).alias(_BATCH), TIEBREAK)
     stored = None
@@ -136,7 +152,7 @@ def replay_dimension_extracts(source: DataFrame, store: TableStore, table: str,
         return 0
     attr_specs, period = split_dimension_specs(source, specs)
     attrs = [a.target for a in attr_specs]
-    rows = source.filter(F.col(batch_column) >= F.lit(pending[0]))
+    rows = source.filter(F.col(batch_column) >= batch_literal(source, batch_column, pending[0]))
     mapped = rows.select(*[convert_column(rows, s) for s in attr_specs], convert_column(rows, period),
                          F.col(batch_column).alias(_BATCH))
     t = F.col(period.target)
@@ -171,7 +187,7 @@ def replay_date_dimension(source: DataFrame, store: TableStore, date_columns: li
     pending = pending_batches(source, store, table, batch_column)
     if not pending:
         return 0
-    rows = source.filter(F.col(batch_column) >= F.lit(pending[0]))
+    rows = source.filter(F.col(batch_column) >= batch_literal(source, batch_column, pending[0]))
     days, path = _stage(_planned_days(rows, date_columns, batch_column, store, table))
     try:
         _commit(store, pending, [(table, days, _batch_counts(days), True)], table)

@@ -59,22 +59,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds at least one committed data file."""
-    fs, p = _hadoop_path(spark, path)
-    if not fs.exists(p):
-        return False
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isFile() and not name.startswith(("_", ".")):
-            return True
-    return False
-
-
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path`` (file-system metadata only, no Spark job)."""
-    fs, p = _hadoop_path(spark, path)
-    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Rename a folder in one step of the file system."""
+    fs, p = _hadoop_path(spark, old)
+    if not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(new)):
+        raise OSError(f"{old} could not be renamed to {new}")
 
 
 def delete_own_path(spark: SparkSession, path: str) -> None:
@@ -101,6 +90,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(n for n in names if not n.startswith((".", "_")))
 
 
+def set_file_times(spark: SparkSession, path: str, millis: int) -> None:
+    """Set the modification time of every file of a folder."""
+    fs, p = _hadoop_path(spark, path)
+    for status in fs.listStatus(p):
+        fs.setTimes(status.getPath(), millis, -1)
+
+
 def glob_for(spark: SparkSession, path: str) -> str:
     """A glob that a file stream can watch: a file path matches just that file."""
     fs, p = _hadoop_path(spark, path)

@@ -32,11 +32,13 @@ WRITE_OPTIONS = {
 
 
 def _time_text(c: Column, dtype: T.DataType) -> Column:
+    text = c.cast("string")
     if isinstance(dtype, T.DateType):
-        return F.date_format(c, "yyyy-MM-dd")
-    whole = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    has_fraction = F.date_format(c, "SSSSSS") != F.lit("000000")
-    return F.when(has_fraction, F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")).otherwise(whole)
+        return text
+    # The text of a time without a zone never depends on the session's zone; it drops trailing zeros.
+    fraction = F.substring_index(text, ".", -1)
+    return F.when(text.contains("."), F.concat(F.substring_index(text, ".", 1), F.lit("."),
+                                               F.rpad(fraction, 6, "0"))).otherwise(text)
 
 
 def csv_text_columns(df: DataFrame) -> DataFrame:

@@ -4,23 +4,28 @@ A store plays the role of the target schema.  Table names are upper case and
 probed case-insensitively.  Tables are only ever appended to: an append
 first checks that the new rows have the stored table's column names and
 types, and writes nothing when they differ.  Each append is one Spark write
-job, whose output becomes visible when the job commits.
+job into a hidden folder, which is then renamed: readers see all of an append
+or nothing of it, also after a stop.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from validtime.operators.keys import KEY, first_free_key
 from validtime.operators.mapping import column_label
 from validtime.session import (
-    has_data_files, keep_observed_metrics, list_dirs, list_names, path_exists, size_in_bytes, write_marker,
+    keep_observed_metrics, list_dirs, list_names, path_exists, rename, write_marker,
 )
 
 META_DIR = "_meta"
+_APPEND = "append-"
 
 
 class SchemaMismatch(ValueError):
@@ -34,22 +39,26 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._next_keys: dict[str, int] = {}
+        self._schemas: dict[str, T.StructType] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table.upper()}"
 
     def exists(self, table: str) -> bool:
-        return has_data_files(self.spark, self.path(table))
+        return any(name.startswith(_APPEND) for name in list_dirs(self.spark, self.path(table)))
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        """The rows of all appends.  The schema is read from the files once and then remembered."""
+        reader = self.spark.read.option("recursiveFileLookup", "true")
+        if table.upper() in self._schemas:
+            return reader.schema(self._schemas[table.upper()]).parquet(self.path(table))
+        found = reader.parquet(self.path(table))
+        self._schemas[table.upper()] = found.schema
+        return found
 
     def read_or_none(self, table: str) -> DataFrame | None:
         return self.read(table) if self.exists(table) else None
 
-    def size_in_bytes(self, table: str) -> int:
-        return size_in_bytes(self.spark, self.path(table))
-
     def tables(self) -> list[str]:
         return [t for t in list_dirs(self.spark, self.root)
                 if not t.startswith(("_", ".")) and self.exists(t)]
@@ -68,7 +77,9 @@ class TableStore:
         """Create ``table`` on the first append, then only ever add rows."""
         self.check_schema(df, table)
         self._next_keys.pop(table.upper(), None)
-        df.write.mode("append").parquet(self.path(table))
+        name = uuid.uuid4().hex
+        df.write.parquet(f"{self.path(table)}/_{name}")
+        rename(self.spark, f"{self.path(table)}/_{name}", f"{self.path(table)}/{_APPEND}{time.time_ns():020d}-{name}")
 
     def first_free_key(self, table: str, key: str = KEY) -> Column:
         """The next key of ``table``: remembered from this store's own last append, else read.

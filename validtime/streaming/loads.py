@@ -10,7 +10,8 @@ never dropped.
 
 Exactly once: the stream's checkpoint makes a restarted query re-run the
 micro-batch it had not committed, with the same batch id, and the store
-records each applied batch id.  Re-running a batch that had been partly
+records each applied batch by checkpoint and batch id, since every stream
+counts from 0.  Re-running a batch that had been partly
 applied adds only what is missing, because every load is an anti join
 against what is stored.
 """
@@ -18,6 +19,7 @@ against what is stored.
 from __future__ import annotations
 
 from collections.abc import Callable
+from hashlib import sha1
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -39,10 +41,15 @@ def read_arriving_files(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.parquet(glob_for(spark, folder))
 
 
-def fact_batch_writer(store: TableStore, table: str, specs) -> BatchWriter:
-    """The per-micro-batch load of a fact (and its days) into ``store``."""
+def batch_record(checkpoint: str, batch_id: int) -> str:
+    """The name under which a stream's micro-batch is recorded as applied."""
+    return f"stream-{sha1(checkpoint.encode()).hexdigest()[:16]}-{batch_id}"
+
+
+def fact_batch_writer(store: TableStore, table: str, specs, checkpoint: str) -> BatchWriter:
+    """The per-micro-batch load of a fact (and its days) into ``store``, for the stream at ``checkpoint``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        tag = f"stream-{batch_id}"
+        tag = batch_record(checkpoint, batch_id)
         if store.is_loaded(table, tag):
             return
         load_fact(batch, store, table, specs)
@@ -50,11 +57,11 @@ def fact_batch_writer(store: TableStore, table: str, specs) -> BatchWriter:
     return write
 
 
-def date_dimension_batch_writer(store: TableStore, date_columns: list[str],
+def date_dimension_batch_writer(store: TableStore, date_columns: list[str], checkpoint: str,
                                 table: str = DATE_DIMENSION) -> BatchWriter:
     """The per-micro-batch extension of the date dimension."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        tag = f"stream-{batch_id}"
+        tag = batch_record(checkpoint, batch_id)
         if store.is_loaded(table, tag):
             return
         load_date_dimension(batch, store, date_columns, table)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from validtime.sources.store import TableStore
-from validtime.streaming.loads import run_stream
+from validtime.streaming.loads import batch_record, run_stream
 
 BATCH = "batch_id"
 
@@ -35,7 +35,7 @@ def stream_periods(stream: DataFrame, store: TableStore, table: str, attributes:
     updates = period_updates(stream, attributes, time_column)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tag = f"stream-{batch_id}"
+        tag = batch_record(checkpoint, batch_id)
         if store.is_loaded(table, tag):
             return
         store.append(batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")), table)
