@@ -38,6 +38,8 @@ END_ID = 0
 #: Length classes that a sequence is divided into for the patterns.
 CLASSES = 32
 PATTERN_PIECES = 4
+#: Share of a sequence that a filled pattern may leave empty.
+WASTE = 0.004
 #: Groups that the pieces of one length are dealt over while they are numbered.
 DEALT = 64
 
@@ -167,7 +169,8 @@ class Plan:
                     length = self._longest(most, 1 if last else int((size - 1) * width) + 1)
                     if length and chosen.count(length) < self.left[length]:
                         chosen.append(length)
-                if len(chosen) < len(kind):
+                # Pieces that no longer fit together closely are left for the best-fit step.
+                if len(chosen) < len(kind) or self.capacity - sum(chosen) > self.capacity * WASTE:
                     break
                 used = self._use(tuple(chosen), times)
                 self._close(tuple(chosen), used)
