@@ -8,7 +8,9 @@ it saw, and the day set is tiny next to the fact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import lru_cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from validtime.functions.dates import date_attribute_columns
@@ -33,4 +35,10 @@ def date_dimension_rows(days: DataFrame, start=1, day: str = "day", order_by=Non
     a decade of data and under four million for every day Spark can hold.
     """
     keyed = numbered_in_one_task(days, order_by or [day], start)
-    return keyed.select(KEY, *date_attribute_columns(F.col(day)))
+    return keyed.select(KEY, *_attributes(day))
+
+
+@lru_cache(maxsize=16)
+def _attributes(day: str) -> list[Column]:
+    """Columns name no DataFrame, so the loads of a stream's micro-batches share them."""
+    return date_attribute_columns(day)

@@ -24,6 +24,7 @@ though Parquet has no sized strings.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -167,7 +168,12 @@ def target_type(spec: ColumnSpec, dtype: T.DataType) -> tuple[T.DataType, int |
 def convert_column(df: DataFrame, spec: ColumnSpec) -> Column:
     """The converted, checked and renamed column for one spec."""
     src = resolve_column(df, spec.source)
-    dtype = df.schema[src].dataType
+    return _converted(spec, src, df.schema[src].dataType)
+
+
+@lru_cache(maxsize=1024)
+def _converted(spec: ColumnSpec, src: str, dtype: T.DataType) -> Column:
+    """Columns name no DataFrame, so the loads of a stream's micro-batches share them."""
     out_type, limit = target_type(spec, dtype)
     c = F.col(src)
     metadata: dict = {DECLARED_KEY: _declared(spec)}

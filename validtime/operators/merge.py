@@ -23,74 +23,63 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from validtime.functions.dates import full_date_arabic
 
 
-def _default(dtype: T.DataType) -> Column:
+def quoted(name: str) -> str:
+    """A column name as SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _default(dtype: T.DataType) -> str:
     """The value a NULL is replaced by in a NULL-safe key (its NULL flag tells them apart)."""
     if isinstance(dtype, T.StringType):
-        return F.lit("")
-    if isinstance(dtype, T.BooleanType):
-        return F.lit(False)
+        return "''"
     if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-        return F.lit("1970-01-01").cast(dtype)
+        return f"CAST('1970-01-01' AS {dtype.simpleString()})"
     if isinstance(dtype, T.BinaryType):
-        return F.lit("").cast("binary")
-    return F.lit(0).cast(dtype)
+        return "X''"
+    return f"CAST(0 AS {dtype.simpleString()})"
 
 
-def null_safe_keys(df: DataFrame, columns: list[str], prefix: str) -> list[Column]:
-    """Join keys equal exactly when the columns are NULL-safe equal: value-or-default and is-NULL.
+def join_keys(df: DataFrame, columns: list[str], null_safe: bool = True) -> dict[str, str]:
+    """Join keys, name to SQL text: the columns, or keys equal exactly when the columns are NULL-safe equal.
 
-    Being plain equalities, they plan as hash or sort-merge joins.
+    A NULL-safe key is the value or a default, and a NULL flag.  Being plain
+    equalities, both plan as hash or sort-merge joins.  The keys are SQL text
+    because a load per micro-batch builds them again and again: text takes
+    one call to the JVM where Column objects take dozens.
     """
-    keys = []
+    keys = {}
     for i, c in enumerate(columns):
-        dtype = df.schema[c].dataType
-        value = F.col(c)
-        if isinstance(dtype, (T.DoubleType, T.FloatType)):
-            # Floating keys compare by their exact text, -0.0 folded into 0,
-            # so the key needs no float normalization and keeps its partitioning.
-            value = F.when(value == 0, F.lit("0")).otherwise(value.cast("string"))
-            dtype = T.StringType()
-        keys.append(F.coalesce(value, _default(dtype)).alias(f"{prefix}v{i}"))
-        keys.append(F.col(c).isNull().alias(f"{prefix}n{i}"))
+        value = quoted(c)
+        if null_safe:
+            dtype = df.schema[c].dataType
+            if isinstance(dtype, (T.DoubleType, T.FloatType)):
+                # Floating keys compare by their exact text, -0.0 folded into 0,
+                # so the key needs no float normalization and keeps its partitioning.
+                value = f"CASE WHEN {value} = 0 THEN '0' ELSE CAST({value} AS string) END"
+                dtype = T.StringType()
+            keys[f"__vt_n{i}"] = f"{quoted(c)} IS NULL"
+            value = f"coalesce({value}, {_default(dtype)})"
+        keys[f"__vt_v{i}"] = value
     return keys
 
 
 def anti_join(source: DataFrame, target: DataFrame, columns: list[str],
               target_columns: list[str] | None = None, null_safe: bool = True) -> DataFrame:
-    """Source rows whose ``columns`` equal no target row's ``target_columns``.
-
-    NULL-safe matching joins on explicit key columns: value or default, and a
-    NULL flag.
-    """
-    target_columns = target_columns or columns
-    if null_safe:
-        s_keys = null_safe_keys(source, columns, "__vt_s")
-        t_keys = null_safe_keys(target, target_columns, "__vt_t")
-    else:
-        s_keys = [F.col(c).alias(f"__vt_sv{i}") for i, c in enumerate(columns)]
-        t_keys = [F.col(c).alias(f"__vt_tv{i}") for i, c in enumerate(target_columns)]
-    s_names = [f"__vt_s{k}" for k in _key_suffixes(len(columns), null_safe)]
-    t_names = [f"__vt_t{k}" for k in _key_suffixes(len(columns), null_safe)]
-    keyed = source.select("*", *s_keys)
-    stored = target.select(*t_keys)
+    """Source rows whose ``columns`` equal no target row's ``target_columns``."""
+    new = join_keys(source, columns, null_safe)
+    old = join_keys(target, target_columns or columns, null_safe)
+    keyed = source.selectExpr("*", *[f"{value} AS {name}" for name, value in new.items()])
     # Grouped as one value, the distinct rows are not yet placed as the join needs them.
-    stored = stored.select(F.struct(*t_names).alias("__vt_row")).distinct().select("__vt_row.*")
-    return keyed.join(stored, _equal(s_names, t_names), "left_anti").drop(*s_names)
-
-
-def _key_suffixes(n: int, null_safe: bool) -> list[str]:
-    return [x for i in range(n) for x in ((f"v{i}", f"n{i}") if null_safe else (f"v{i}",))]
-
-
-def _equal(left: list[str], right: list[str]) -> Column:
-    return reduce(lambda x, y: x & y, [F.col(a) == F.col(b) for a, b in zip(left, right)])
+    row = ", ".join(f"'{name}', {value}" for name, value in old.items())
+    stored = target.selectExpr(f"named_struct({row}) AS __vt_row").distinct().select("__vt_row.*")
+    return keyed.join(stored, list(new), "left_anti").drop(*new)
 
 
 def new_fact_rows(source: DataFrame, target: DataFrame, null_safe: bool = True,
@@ -102,10 +91,13 @@ def new_fact_rows(source: DataFrame, target: DataFrame, null_safe: bool = True,
 
 def new_dates(days: DataFrame, date_dimension: DataFrame, day_column: str = "day",
               natural_key: str = "FULL_DATE_ARABIC") -> DataFrame:
-    """Days whose ``dd/MM/yyyy`` text is not yet in the date dimension."""
-    keyed = days.withColumn("__vt_text", full_date_arabic(F.col(day_column)))
-    out = anti_join(keyed, date_dimension, ["__vt_text"], [natural_key])
-    return out.drop("__vt_text")
+    """Days whose ``dd/MM/yyyy`` text is not yet in the date dimension.
+
+    Both sides hold one row per calendar day, so nothing is de-duplicated first.
+    """
+    keyed = days.withColumn("__vt_text", full_date_arabic(day_column))
+    stored = date_dimension.select(F.col(natural_key).alias("__vt_text"))
+    return keyed.join(stored, "__vt_text", "left_anti").drop("__vt_text")
 
 
 def new_dimension_members(periods: DataFrame, target: DataFrame, attributes: list[str],

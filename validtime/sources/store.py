@@ -45,7 +45,8 @@ class TableStore:
         return f"{self.root}/{table.upper()}"
 
     def exists(self, table: str) -> bool:
-        return any(name.startswith(_APPEND) for name in list_dirs(self.spark, self.path(table)))
+        """Whether the table has an append; tables are never dropped, so one once seen stays."""
+        return table.upper() in self._schemas or any(name.startswith(_APPEND) for name in list_dirs(self.spark, self.path(table)))
 
     def read(self, table: str) -> DataFrame:
         """The rows of all appends.  The schema is read from the files once and then remembered."""
@@ -67,7 +68,8 @@ class TableStore:
         """Raise :class:`SchemaMismatch` when ``df`` cannot be appended to ``table``."""
         if not self.exists(table):
             return
-        stored = [(f.name.upper(), column_label(f)) for f in self.read(table).schema.fields]
+        schema = self._schemas.get(table.upper()) or self.read(table).schema
+        stored = [(f.name.upper(), column_label(f)) for f in schema.fields]
         new = [(f.name.upper(), column_label(f)) for f in df.schema.fields]
         if stored != new:
             raise SchemaMismatch(f"rows for {table.upper()} have columns {new}, "
