@@ -1,9 +1,7 @@
-"""Dense surrogate keys: 1..n in row order, under any partitioning, on both paths."""
+"""Dense surrogate keys: 1..n in row order, under any partitioning."""
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -12,16 +10,6 @@ from validtime.operators.keys import assign_surrogate_keys, keyed_rows
 SCHEMA = "a int, b string"
 
 
-@contextmanager
-def staged_path(spark):
-    """Force the distributed (staged) keying path by allowing no single-task input."""
-    spark.conf.set("validtime.keys.singleTaskRows", "0")
-    try:
-        yield
-    finally:
-        spark.conf.unset("validtime.keys.singleTaskRows")
-
-
 def nulls_first(row):
     return tuple((x is not None, x if x is not None else 0) for x in row)
 
@@ -36,14 +24,10 @@ rows_strategy = st.lists(st.tuples(st.one_of(st.none(), st.integers(-3, 3)),
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=rows_strategy, parts=st.integers(1, 5), staged=st.booleans())
-def test_keys_are_dense_and_ordered(spark, rows, parts, staged):
+@given(rows=rows_strategy, parts=st.integers(1, 5))
+def test_keys_are_dense_and_ordered(spark, rows, parts):
     df = spark.createDataFrame(rows, SCHEMA).repartition(parts)
-    if staged:
-        with staged_path(spark):
-            got = sorted(tuple(r) for r in assign_surrogate_keys(df, start=5).collect())
-    else:
-        got = sorted(tuple(r) for r in assign_surrogate_keys(df, start=5).collect())
+    got = sorted(tuple(r) for r in assign_surrogate_keys(df, start=5).collect())
     assert got == expected(rows, 5)
 
 
@@ -54,13 +38,13 @@ def test_hot_group_of_identical_rows_is_spread_over_ranges(spark):
     df = spark.createDataFrame(rows, SCHEMA).repartition(4)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        staged, _ = stage_sorted(df)
+        staged, _, n = stage_sorted(df)
+        assert n == 400
         hot = staged.filter(F.col("b") == "hot").select(F.shiftright("__vt_rid", 33).alias("r"))
         assert hot.distinct().count() > 1
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    with staged_path(spark):
-        got = sorted(tuple(r) for r in assign_surrogate_keys(df).collect())
+    got = sorted(tuple(r) for r in assign_surrogate_keys(df).collect())
     assert got == expected(rows)
 
 

@@ -2,8 +2,8 @@
 
 A warehouse table's key counts from 1 and continues across loads, so a key
 is exactly ``row_number()`` over the load's rows plus the stored maximum.  A
-global ``row_number()`` window would move every row into one task, so large
-inputs are keyed in three distributed steps instead:
+global ``row_number()`` window would move every row into one task, so rows
+of any number are keyed in three distributed steps instead:
 
 1. Sort the rows globally (``orderBy``: a sampled range shuffle, then a sort
    inside each range).  A per-row tiebreaker is part of the sort key, so even
@@ -13,21 +13,13 @@ inputs are keyed in three distributed steps instead:
    high bits, position in the range in the low 33 bits) and write the sorted
    rows to a staging table in the shared checkpoint folder.  Writing cuts the
    lineage: the range bounds were sampled, and re-running the sort after a
-   lost executor must not move rows between ranges.
+   lost executor must not move rows between ranges.  It also evaluates every
+   column, so a failing conversion ends the load here, and counts the rows.
 3. Count rows per range (a column-pruned scan of the staged ids), turn the
    counts into starting offsets, and add ``start + offset + position``.  The
    offsets table has one row per range, so it is bounded by the shuffle
    partition count and is broadcast.
 
-Small inputs skip the staging: the rows are counted first, and only when the
-count proves they fit one task (``SINGLE_TASK_ROWS``, settable through the
-session option ``validtime.keys.singleTaskRows``) are they numbered by a
-``row_number()`` window in one task.  The sort key is total (tiebreaker
-included) and the tiebreaker is taken at the scan, so a recomputed task
-numbers the rows the same way.  The count reads every column of every row,
-so conversion checks inside the rows fail the job before anything is
-written.
-
 The first key may be a column: ``first_free_key(stored)`` is a scalar
 subquery over the stored table, evaluated inside the job that writes the
 new rows, so continuing the keys costs no job of its own.
@@ -37,10 +29,10 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from validtime.session import delete_own_path, scratch_path
+from validtime.session import delete_own_path, keep_observed_metrics, scratch_path
 
 KEY = "SRG_KEY"
 TIEBREAK = "__vt_tie"
@@ -48,7 +40,6 @@ _RID = "__vt_rid"
 _PART = "__vt_range"
 _OFFSET = "__vt_offset"
 _POSITION_BITS = 33
-SINGLE_TASK_ROWS = 1_000_000
 
 
 def ordering(columns) -> list[Column]:
@@ -78,20 +69,8 @@ def _start(start: int | Column) -> Column:
     return start if isinstance(start, Column) else F.lit(start).cast("bigint")
 
 
-def single_task_limit(spark) -> int:
-    """Most rows that are numbered in one task instead of being staged."""
-    return int(spark.conf.get("validtime.keys.singleTaskRows", str(SINGLE_TASK_ROWS)))
-
-
-def checked_count(df: DataFrame) -> int:
-    """Row count that evaluates every column, so failing conversions raise here."""
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    digest = F.max(F.xxhash64(*cols)) if cols else F.lit(0)
-    return int(df.agg(F.count(F.lit(1)), digest).first()[0])
-
-
 def numbered_in_one_task(df: DataFrame, order_by=None, start: int | Column = 1, key: str = KEY) -> DataFrame:
-    """Key rows with one ``row_number()`` window; only for inputs of proven small size."""
+    """Key rows with one ``row_number()`` window: for calendar days, whose number is bounded."""
     data_cols = [c for c in df.columns if c != TIEBREAK]
     orders = ordering(order_by if order_by is not None else data_cols)
     tie = [F.col(TIEBREAK).asc()] if TIEBREAK in df.columns else []
@@ -99,17 +78,19 @@ def numbered_in_one_task(df: DataFrame, order_by=None, start: int | Column = 1,
     return df.select((number - F.lit(1) + _start(start)).cast("bigint").alias(key), *data_cols)
 
 
-def stage_sorted(df: DataFrame, order_by=None, path: str | None = None) -> tuple[DataFrame, str]:
-    """Globally sort ``df`` and write it with range/position ids; return the staged table."""
+def stage_sorted(df: DataFrame, order_by=None) -> tuple[DataFrame, str, int]:
+    """Globally sort ``df`` and write it with range/position ids; return the staged table, its path and row count."""
     spark = df.sparkSession
     data_cols = [c for c in df.columns if c != TIEBREAK]
     orders = ordering(order_by if order_by is not None else data_cols)
-    df = with_tiebreaker(df)
-    path = path or scratch_path(spark, "keys")
-    (df.orderBy(*orders, F.col(TIEBREAK).asc())
-       .select(*data_cols, F.monotonically_increasing_id().alias(_RID))
-       .write.parquet(path))
-    return spark.read.parquet(path), path
+    path = scratch_path(spark, "keys")
+    seen = Observation()
+    rows = (with_tiebreaker(df).orderBy(*orders, F.col(TIEBREAK).asc())
+            .select(*data_cols, F.monotonically_increasing_id().alias(_RID))
+            .observe(seen, F.count(F.lit(1)).alias("rows")))
+    with keep_observed_metrics(spark):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), path, int(seen.get["rows"])
 
 
 def keys_from_staged(staged: DataFrame, start: int | Column = 1, key: str = KEY) -> DataFrame:
@@ -131,33 +112,26 @@ def assign_surrogate_keys(df: DataFrame, order_by=None, start: int | Column = 1,
 
     ``order_by`` defaults to every column (ascending, NULLs first, strings by
     code point), so only identical rows tie, and those take consecutive keys.
-    The result does not depend on how ``df`` is partitioned.  Large inputs
-    are staged under the shared checkpoint folder and read back lazily.
+    The result does not depend on how ``df`` is partitioned.  The sorted rows
+    stay under the shared checkpoint folder, since the result reads them when
+    it is used; loads, which write at once, use :func:`staged_rows`.
     """
-    data_cols = [c for c in df.columns if c != TIEBREAK]
-    orders = ordering(order_by if order_by is not None else data_cols)
-    df = with_tiebreaker(df)
-    if checked_count(df) <= single_task_limit(df.sparkSession):
-        return numbered_in_one_task(df, orders, start, key)
-    staged, _ = stage_sorted(df, orders)
+    staged, _, _ = stage_sorted(df, order_by)
     return keys_from_staged(staged, start, key)
 
 
 @contextmanager
-def keyed_rows(df: DataFrame, order_by=None, start: int | Column = 1, key: str = KEY):
-    """Yield ``(keyed rows, row count)`` for writing once; drop any staging afterwards.
-
-    The keyed rows must be written inside the block.
-    """
-    data_cols = [c for c in df.columns if c != TIEBREAK]
-    orders = ordering(order_by if order_by is not None else data_cols)
-    df = with_tiebreaker(df)
-    n = checked_count(df)
-    if n <= single_task_limit(df.sparkSession):
-        yield numbered_in_one_task(df, orders, start, key), n
-        return
-    staged, path = stage_sorted(df, orders)
+def staged_rows(df: DataFrame, order_by=None):
+    """Yield ``(staged rows, row count)`` for :func:`keys_from_staged`; the staging is dropped after the block."""
+    staged, path, n = stage_sorted(df, order_by)
     try:
-        yield keys_from_staged(staged, start, key), n
+        yield staged, n
     finally:
         delete_own_path(df.sparkSession, path)
+
+
+@contextmanager
+def keyed_rows(df: DataFrame, order_by=None, start: int | Column = 1, key: str = KEY):
+    """Yield ``(keyed rows, row count)``, to be written inside the block."""
+    with staged_rows(df, order_by) as (staged, n):
+        yield keys_from_staged(staged, start, key), n

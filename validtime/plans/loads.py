@@ -29,13 +29,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from validtime.operators.calendar import date_dimension_rows, distinct_dates
 from validtime.operators.keys import (
-    KEY, TIEBREAK, assign_surrogate_keys, checked_count, first_free_key, keyed_rows, numbered_in_one_task, single_task_limit, with_tiebreaker,
+    KEY, TIEBREAK, assign_surrogate_keys, first_free_key, keyed_rows, keys_from_staged, staged_rows, with_tiebreaker,
 )
 from validtime.operators.mapping import (
     TIME_SPARK_TYPES, ColumnMap, ColumnSpec, apply_column_mapping, column_label,
@@ -43,7 +43,6 @@ from validtime.operators.mapping import (
 )
 from validtime.operators.merge import anti_join, new_dates
 from validtime.operators.periods import valid_time_periods
-from validtime.session import keep_observed_metrics
 from validtime.sources.store import SchemaMismatch, TableStore
 
 DATE_DIMENSION = "DATE_DIMENSION"
@@ -54,7 +53,7 @@ START, END = "START_DATE", "END_DATE"
 class LoadResult:
     table: str
     mode: str
-    rows_added: int  # -1 when the rows were not counted separately
+    rows_added: int
 
 
 def identity_specs(df: DataFrame, columns: list[str] | None = None) -> list[ColumnSpec]:
@@ -126,61 +125,31 @@ def load_fact(source: DataFrame, store: TableStore, table: str, specs=None,
     equal no stored row (all copies of each), keyed from the stored maximum
     + 1; stored rows never change and a repeated reload adds nothing.
 
-    The days of the source's date columns go to ``DATE_DIMENSION`` first.
-    That write job also observes the source's row count and a digest of
-    every converted value, so a value that does not fit fails it before
-    anything is stored, and the count (an upper bound on the new rows)
-    decides how the new rows are keyed.  A load is two jobs when the rows
-    fit one task.
+    The new rows are converted, sorted and staged once.  Staging evaluates
+    every converted value, so one that does not fit fails the load before
+    anything is stored.  The rows' days then go to ``DATE_DIMENSION``, and
+    last the keyed rows to the fact.  (The days of rows that a reload finds
+    stored came with those rows.)
     """
     table = table.upper()
     specs = list(specs or identity_specs(source))
     src = with_tiebreaker(source)
-    converted = [convert_column(src, s) for s in specs]
     cols = [s.target for s in specs]
-    mapped = src.select(*converted, TIEBREAK)
-    stored = None
-    if store.exists(table):
-        stored = check_reload(store, table, mapped.drop(TIEBREAK).schema)
-    dates = source_date_columns(source, specs)
-    source_rows = None
-    if dates:
-        seen = Observation()
-        raw = [F.col(resolve_column(src, d)).alias(f"__vt_day{i}") for i, d in enumerate(dates)]
-        picked = src.select(*converted, *raw)
-        checked = picked.observe(
-            seen, F.count(F.lit(1)).alias("rows"), F.max(F.xxhash64(*[F.col(c) for c in cols])).alias("digest"))
-        days = distinct_dates(checked, [f"__vt_day{i}" for i in range(len(dates))])
-        with keep_observed_metrics(source.sparkSession):
-            extend_date_dimension(store, days)
-        source_rows = _observed(seen, "rows")
-    if source_rows is None:
-        source_rows = checked_count(mapped)
-    rows = mapped if stored is None else anti_join(mapped, stored, cols, null_safe=null_safe)
-    mode = "first" if stored is None else "reload"
-    if source_rows <= single_task_limit(source.sparkSession):
-        store.append_keyed(numbered_in_one_task(rows, cols, store.first_free_key(table)), table)
-        return LoadResult(table, mode, -1)
-    with keyed_rows(rows, cols, store.first_free_key(table)) as (keyed, n):
+    days = {f"__vt_day{i}": F.to_date(F.col(resolve_column(src, c)))
+            for i, c in enumerate(source_date_columns(source, specs))}
+    rows = src.select(*[convert_column(src, s) for s in specs], *[c.alias(name) for name, c in days.items()], TIEBREAK)
+    mode = "reload" if store.exists(table) else "first"
+    if mode == "reload":
+        stored = check_reload(store, table, rows.drop(*days, TIEBREAK).schema)
+        rows = anti_join(rows, stored, cols, null_safe=null_safe)
+    with staged_rows(rows, cols) as (staged, n):
         if mode == "first" or n:
-            store.append_keyed(keyed, table)
+            if days:
+                extend_date_dimension(store, distinct_dates(staged, list(days)))
+            store.append_keyed(keys_from_staged(staged.drop(*days), store.first_free_key(table)), table)
     return LoadResult(table, mode, n)
 
 
-def _observed(seen: Observation, name: str) -> int | None:
-    """An observed metric, or None when it was not reported.
-
-    Adaptive execution drops the metrics of a plan it replaces by an empty
-    result (every day already stored), so that rule is excluded for the
-    observed write; None is still handled, by counting separately.
-    """
-    try:
-        value = seen.get.get(name)
-    except Exception:
-        return None
-    return None if value is None else int(value)
-
-
 def dimension_periods(source: DataFrame, specs) -> tuple[DataFrame, list[str]]:
     """Mapped source collapsed into periods: attributes in map order, START_DATE, END_DATE."""
     attrs, period = split_dimension_specs(source, specs)
