@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from validtime.operators.mapping import ColumnSpec
 from validtime.operators.merge import new_dimension_members
-from validtime.operators.periods import latest_versions, valid_time_periods
+from validtime.operators.periods import latest_versions, valid_time_periods, versions_at
 from validtime.plans.loads import load_dimension
 
 from warehouse_rows import rows_of, ts
@@ -101,3 +101,15 @@ def test_transform_forms_equal_the_store_loads(spark, store):
     first = load_dimension_initial(postings(spark, BATCH_1), SPECS)
     added = load_dimension_incremental(postings(spark, BATCH_1, BATCH_2), first, SPECS)
     assert rows_of(first.unionByName(added), by_key) == LOAD_2
+
+
+def test_versions_at_takes_the_newest_of_overlapping_versions(spark):
+    rows = [(1, 7, "A", ts("2020-01-01 00:00:00"), ts("2020-06-01 00:00:00")),
+            (2, 7, "A", ts("2020-01-01 00:00:00"), ts("2020-09-01 00:00:00")),
+            (3, 7, None, ts("2020-06-01 00:00:00"), ts("2020-06-01 00:00:00")),
+            (4, 8, "A", None, None),
+            (5, 9, "A", ts("2020-06-01 00:00:01"), ts("2021-01-01 00:00:00"))]
+    dim = spark.createDataFrame(rows, "SRG_KEY long, ID int, DEPOT string, START_DATE timestamp_ntz, END_DATE timestamp_ntz")
+    got = versions_at(dim, ["ID", "DEPOT"], "2020-06-01 00:00:00")
+    assert got.columns == dim.columns
+    assert sorted(r["SRG_KEY"] for r in got.collect()) == [2, 3]

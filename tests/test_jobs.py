@@ -43,6 +43,9 @@ PAIRS = {
     "new_dimension_versions": (periods.new_dimension_versions, periods.NEW_DEPOT_VERSIONS_SQL),
     "changed_dimension_periods": (periods.changed_dimension_periods, periods.CHANGED_DEPOT_PERIODS_SQL),
     "dimension_latest_versions": (periods.dimension_latest_versions, periods.STAFF_DEPOT_LATEST_VERSIONS_SQL),
+    "dimension_as_of": (periods.dimension_as_of, periods.STAFF_DEPOT_VERSIONS_MID_2020_SQL),
+    "browse_dimension_page": (browse.browse_dimension_page, browse.STAFF_DEPOT_PAGE_SQL),
+    "second_fact_shared_dates": (facts.second_fact_shared_dates, calendar.SHIPMENT_AND_DEPOT_DATE_DIMENSION_SQL),
     "fact_first_load": (facts.fact_first_load, facts.SHIPMENT_FACT_FIRST_LOAD_SQL),
     "fact_reload": (facts.fact_reload, facts.SHIPMENT_FACT_RELOAD_SQL),
     "fact_reload_plain_equality": (facts.fact_reload_plain_equality, facts.SHIPMENT_FACT_RELOAD_PLAIN_EQUALITY_SQL),
@@ -144,11 +147,9 @@ def test_schema_drift(spark, small_dir):
     assert got == [("CUSTOMER", None, "string"), ("QTY", "decimal(10,0)", None), ("STATUS", "string(12)", "string(20)")]
 
 
-def test_shared_date_dimension_keys(spark, small_dir):
-    dim = calendar.date_dimension_first_load(spark, small_dir).count()
-    shared = facts.second_fact_shared_dates(spark, small_dir)
-    first_part = {r["SRG_KEY"] for r in shared.collect() if r["SRG_KEY"] <= dim}
-    assert first_part == set(range(1, dim + 1))
+def test_no_fact_day_is_missing_from_the_date_dimension(spark, small_dir):
+    got = {r["fact_column"]: r["missing_days"] for r in facts.atomic_fact_load(spark, small_dir).collect()}
+    assert got == {"SHIPPED": 0, "DELIVERED": 0}
 
 
 def test_profiles(spark, small_dir):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from validtime.jobs.common import column_map, map_source, new_store, read_table
+from validtime.jobs.periods import STAFF_DEPOT_PERIODS_SQL
 from validtime.operators import browse
 from validtime.plans.loads import load_dimension
 
@@ -60,3 +61,11 @@ def browse_dimension_page(spark: SparkSession, data_dir: str) -> DataFrame:
     dim = store.read(cmap.target_table)
     return browse.page_rows(dim, page=0, size=10, by=[("START_DATE", True), ("SRG_KEY", True)],
                             search="dp-0008")
+
+
+STAFF_DEPOT_PAGE_SQL = f"""
+WITH dim AS ({STAFF_DEPOT_PERIODS_SQL}), found AS (SELECT * FROM dim WHERE contains(lower(DEPOT), 'dp-0008'))
+SELECT row_number() OVER (ORDER BY START_DATE NULLS FIRST, SRG_KEY) AS row_in_page, *,
+       (SELECT count(*) FROM found) AS matching_rows
+FROM found QUALIFY row_in_page <= 10
+"""

@@ -206,3 +206,8 @@ SELECT SRG_KEY, FULL_DATE_ARABIC,
   (SELECT count(*) FROM shipments s WHERE strftime(s.delivered_at, '%d/%m/%Y') = dim.FULL_DATE_ARABIC) AS delivered_rows
 FROM dim
 """
+
+
+SHIPMENT_AND_DEPOT_DATE_DIMENSION_SQL = _two_step_dimension(
+    _SHIPMENT_DAYS_SQL,
+    f"{_SHIPMENT_DAYS_SQL} UNION SELECT CAST(closed_on AS DATE) AS day FROM depots WHERE closed_on IS NOT NULL")

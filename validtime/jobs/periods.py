@@ -8,6 +8,7 @@ from validtime.jobs.common import (
     EARLIER_EXTRACTS_BEFORE, EARLY_ORDERS_BEFORE, before, column_map, map_source, new_store, read_table,
 )
 from validtime.operators.mapping import ColumnSpec
+from validtime.operators.periods import latest_versions, versions_at
 from validtime.plans.loads import load_dimension
 
 ORDERS_PRIORITY_SPECS = (ColumnSpec("o_custkey", "CUSTOMER_ID"), ColumnSpec("o_orderpriority", "PRIORITY"),
@@ -156,7 +157,6 @@ STAFF_DEPOT_RELOAD_PLAIN_EQUALITY_SQL = _staff_reload_sql(False)
 
 def dimension_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each member of the reloaded staff depot dimension."""
-    from validtime.operators.periods import latest_versions
     cmap, store = _staff_reloaded(spark, data_dir, True, "staff-depot-latest")
     return latest_versions(store.read(cmap.target_table), ["EMPLOYEE_ID", "DEPOT"])
 
@@ -169,6 +169,23 @@ WHERE rn = 1
 """
 
 
+REVIEW_TIME = "2020-07-01 00:00:00"
+
+
+def dimension_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which depots each employee belonged to in the middle of 2020, by the reloaded staff depot dimension."""
+    cmap, store = _staff_reloaded(spark, data_dir, True, "staff-depot-as-of")
+    return versions_at(store.read(cmap.target_table), ["EMPLOYEE_ID", "DEPOT"], REVIEW_TIME)
+
+
+STAFF_DEPOT_VERSIONS_MID_2020_SQL = f"""
+WITH dim AS ({STAFF_DEPOT_RELOAD_SQL})
+SELECT SRG_KEY, EMPLOYEE_ID, DEPOT, START_DATE, END_DATE FROM dim
+WHERE TIMESTAMP '{REVIEW_TIME}' BETWEEN START_DATE AND END_DATE
+QUALIFY row_number() OVER (PARTITION BY EMPLOYEE_ID, DEPOT ORDER BY SRG_KEY DESC) = 1
+"""
+
+
 def staff_grade_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's grade and title periods, from a map that lists the date first."""
     cmap = column_map(spark, data_dir, "staff_grade")

@@ -27,12 +27,6 @@ def valid_time_periods(df: DataFrame, attributes: list[str], time_column: str,
     return df.groupBy(*attrs).agg(F.min(t).alias(start), F.max(t).alias(end))
 
 
-def widen_periods(periods: DataFrame, attributes: list[str],
-                  start: str = "START_DATE", end: str = "END_DATE") -> DataFrame:
-    """Merge several period rows per combination into one covering period."""
-    return periods.groupBy(*attributes).agg(F.min(start).alias(start), F.max(end).alias(end))
-
-
 def latest_versions(dimension: DataFrame, attributes: list[str], key: str = "SRG_KEY") -> DataFrame:
     """The row with the greatest key for each member of an append-only dimension.
 
@@ -43,3 +37,15 @@ def latest_versions(dimension: DataFrame, attributes: list[str], key: str = "SRG
     best = F.max(F.struct(F.col(key), *[F.col(c) for c in others])).alias("v")
     return (dimension.groupBy(*attributes).agg(best)
             .select(F.col(f"v.{key}").alias(key), *attributes, *[F.col(f"v.{c}").alias(c) for c in others]))
+
+
+def versions_at(dimension: DataFrame, attributes: list[str], point: str,
+                start: str = "START_DATE", end: str = "END_DATE", key: str = "SRG_KEY") -> DataFrame:
+    """Each member's version whose period contains ``point`` (a time as text), bounds included.
+
+    Where versions overlap, the one with the greatest key is the newest.  A
+    period without bounds contains no time, and a member without a version
+    at ``point`` has no row.
+    """
+    at = F.lit(point).cast(dimension.schema[start].dataType)
+    return latest_versions(dimension.where(at.between(F.col(start), F.col(end))), attributes, key)
