@@ -6,6 +6,11 @@ first checks that the new rows have the stored table's column names and
 types, and writes nothing when they differ.  Each append is one Spark write
 job into a hidden folder, which is then renamed: readers see all of an append
 or nothing of it, also after a stop.
+
+A store may name a catalog database.  Its tables can then be queried there by
+name; the catalog points at the store's folders, so appends stay all or
+nothing.  Other sessions that already read a table see later appends after
+``REFRESH TABLE``.
 """
 
 from __future__ import annotations
@@ -33,10 +38,11 @@ class SchemaMismatch(ValueError):
 
 
 class TableStore:
-    """A warehouse target: Parquet tables under one root folder."""
+    """A warehouse target: Parquet tables under one root folder, also listed in ``database`` if given."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
+        self.database = database
         self.root = root.rstrip("/")
         self._next_keys: dict[str, int] = {}
         self._schemas: dict[str, T.StructType] = {}
@@ -82,6 +88,17 @@ class TableStore:
         name = uuid.uuid4().hex
         df.write.parquet(f"{self.path(table)}/_{name}")
         rename(self.spark, f"{self.path(table)}/_{name}", f"{self.path(table)}/{_APPEND}{time.time_ns():020d}-{name}")
+        if self.database:
+            self._list_in_catalog(table)
+
+    def _list_in_catalog(self, table: str) -> None:
+        """Create the catalog entry of a table, or make its new files known to this session."""
+        name = f"`{self.database}`.`{table.upper()}`"
+        if self.spark.catalog.tableExists(name):
+            self.spark.catalog.refreshTable(name)
+        else:
+            self.spark.catalog.createTable(name, self.path(table), "parquet", self.read(table).schema,
+                                           recursiveFileLookup="true")
 
     def first_free_key(self, table: str, key: str = KEY) -> Column:
         """The next key of ``table``: remembered from this store's own last append, else read.
