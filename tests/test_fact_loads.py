@@ -133,7 +133,7 @@ def test_a_new_store_object_continues_the_keys(spark, store):
     assert [r[0] for r in rows_of(store.read("FACT_SALES"), key_order)] == list(range(1, 8))
 
 
-def test_prefiltered_reload_gives_the_same_rows(spark, store):
+def test_reload_by_shuffled_join_gives_the_same_rows(spark, store):
     from validtime.sources.store import TableStore
     from validtime.session import scratch_path
     load_fact(sales(spark, BATCH_1), store, "FACT_SALES", SPECS)
