@@ -133,8 +133,12 @@ def test_entry_point_counts(spark, small_dir):
 def test_nightly_run(spark, small_dir):
     got = {r["map_name"]: (r["status"], r["target_rows"]) for r in facts.run_all_maps(spark, small_dir).collect()}
     assert got["shipment_notes"] == ("failed", None)
-    assert {k for k, v in got.items() if v[0] == "loaded"} == {
-        "depot_fact", "product_price", "shipment_fact", "staff_depot", "staff_grade"}
+    expected = {"depot_fact": "SELECT * FROM depots", "shipment_fact": "SELECT * FROM shipments",
+                "staff_depot": periods.STAFF_DEPOT_PERIODS_SQL, "staff_grade": periods.STAFF_GRADE_PERIODS_SQL,
+                "product_price": periods.PRODUCT_PRICE_PERIODS_SQL}
+    con = _duck(small_dir)
+    assert {k: v[1] for k, v in got.items() if v[0] == "loaded"} == {
+        k: len(con.sql(sql).fetchall()) for k, sql in expected.items()}
 
 
 def test_rejected_load_leaves_only_the_date_dimension(spark, small_dir):
