@@ -67,3 +67,25 @@ def test_disguised_insults_are_found(spark):
     assert toxicity.drop_toxic(docs, model).count() == sum(s < 0.5 for s in scores.values())
     assert toxicity.fit_toxicity(docs, labels.filter("toxic = 0")) is None
     assert toxicity.score_toxicity(docs, None).count() == len(scores)
+
+
+def test_few_labels_and_changing_endings_give_a_model(spark):
+    rng = random.Random(11)
+    endings = ["a", "os", "ing", "ette", "ish", "ulon", "erd", "ama"]
+
+    def texts(count):
+        rows = []
+        for i in range(count):
+            words = prose(rng, 40)
+            if i % 5 == 0:  # a made-up insult that hardly ever has the same ending twice
+                words.insert(rng.randrange(40), "zwuxqu" + rng.choice(endings) + rng.choice(endings))
+            rows.append((i, " ".join(words), int(i % 5 == 0)))
+        return spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+
+    for count in (40, 200):
+        docs = texts(count)
+        model = toxicity.fit_toxicity(docs, docs.select("doc_id", "toxic"))
+        assert model is not None
+        new = texts(100)
+        found = {r["doc_id"] for r in toxicity.score_toxicity(new, model).filter("score >= 0.5").collect()}
+        assert len(found & set(range(0, 100, 5))) >= 18 and len(found) <= 22

@@ -7,15 +7,18 @@ than far ones.  A support vector machine works on that kernel.  To keep it
 small, words are described by their likeness to a few landmark words only
 (Nystroem's method), so scoring a new word is one small matrix product.
 
-A labelled document lends its label to its sentences.  Of toxic documents only
-the sentences are certain examples that hold a word which sets toxic documents
-apart, and that word speaks for the sentence.  A document scores as high as
-its worst words, so neither its length nor its topic matters.
+A labelled document lends its label to its words.  Words with the same stem
+share their evidence, so an insult counts whatever its endings.  Weak evidence
+makes an example of little weight; strong evidence settles a stem without the
+kernel.  A document scores as high as its worst words, so neither its length
+nor its topic matters.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -35,6 +38,15 @@ TOXIC_WORDS, CLEAN_WORDS = 600, 60_000
 EXAMPLES = 5_000
 LANDMARKS = 64
 
+#: Shortest and longest stem that words share evidence by, in letters.
+STEM_LETTERS = 4, 8
+#: Share of texts with an insult that are labelled toxic.
+SURE = 0.95
+#: Share of the toxic texts that must hold a stem before it needs no kernel.
+SETTLED_SHARE = 0.02
+#: Clean texts that make a word usual.
+USUAL_TEXTS = 3
+
 LETTERS = 32
 REACH = 4
 DECAY = 0.6
@@ -65,6 +77,12 @@ def letters(token: bytes) -> str:
     return word if word.isalpha() else "".join(_LETTER.findall(word))
 
 
+def stems(word: str) -> set[str]:
+    """The word and its beginnings."""
+    shortest, longest = STEM_LETTERS
+    return {word, *(word[:size] for size in range(shortest, min(longest, len(word)) + 1))}
+
+
 def pieces(word: str) -> list[str]:
     """The word itself, or overlapping pieces of a long one."""
     if len(word) <= LONGEST:
@@ -105,13 +123,18 @@ def likeness(words: list[str], landmarks: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """Landmark words and their weights; ``scale`` and ``shift`` turn scores into probabilities."""
+    """Landmark words and their weights; ``scale`` and ``shift`` turn scores into probabilities.
+
+    Words with one of the ``toxic`` stems and the ``usual`` words are known and need no kernel.
+    """
 
     landmarks: np.ndarray
     weights: np.ndarray
     bias: float
     scale: np.ndarray = field(default_factory=lambda: np.array([1.0, 0.0]))
     shift: float = 0.0
+    toxic: frozenset[str] = frozenset()
+    usual: frozenset[str] = frozenset()
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Signed distance of each word from the separating plane."""
@@ -137,8 +160,15 @@ class Scorer:
             self.known = {}
             new = set().union(*found)
         spelt = {token: letters(token) for token in new}
-        parts = [(word, piece) for word in set(spelt.values()) if len(word) > 2 for piece in pieces(word)]
         highest: dict[str, float] = {}
+        parts = []
+        for word in set(spelt.values()):
+            if word in self.model.usual:
+                highest[word] = -1.0
+            elif not self.model.toxic.isdisjoint(stems(word)):
+                highest[word] = 1.0
+            elif len(word) > 2:
+                parts += [(word, piece) for piece in pieces(word)]
         for (word, _), score in zip(parts, self.model.word_scores([piece for _, piece in parts]).tolist()):
             highest[word] = max(score, highest.get(word, -2.0))
         self.known.update((token, min(highest.get(word, -2.0), 1.0)) for token, word in spelt.items())
@@ -178,7 +208,7 @@ def fit_plane(features: np.ndarray, labels: np.ndarray, weights: np.ndarray,
 
 
 def fit_words(toxic: dict[str, float], clean: dict[str, float], seed: int = 0) -> ToxicityModel:
-    """The kernel machine that tells toxic words from clean ones; the values say in how many texts they were."""
+    """The kernel machine that tells toxic words from clean ones; the values are their weights."""
     random = np.random.default_rng(seed)
     bad, good = list(toxic), list(clean)
     strongest = sorted(bad, key=toxic.get, reverse=True)[:LANDMARKS // 2]
@@ -202,7 +232,9 @@ def fit_words(toxic: dict[str, float], clean: dict[str, float], seed: int = 0) -
         plane, bias = fit_plane(features[examples], labels[examples], weights[examples])
         wrong = np.flatnonzero(~labels & (features @ plane + bias > -0.5))
         examples = np.concatenate([examples, wrong])
-    return ToxicityModel(landmarks, (root @ plane).astype(np.float32), bias)
+    # Texts hold many words, so hardly any clean word may come near the toxic side.
+    highest = np.sort(features[~labels] @ plane + bias)[-max(1, len(good) // 5000)]
+    return ToxicityModel(landmarks, (root @ plane).astype(np.float32), bias - max(0.0, float(highest) + 0.5))
 
 
 def fit_probability(model: ToxicityModel, worst: np.ndarray, labels: np.ndarray) -> ToxicityModel:
@@ -224,37 +256,49 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     At most ``TRAINING_ROWS`` labelled documents are used, chosen by a hash of
-    their id.  Without labelled documents of both kinds, or without any word
-    that sets them apart, there is no model.
+    their id.  Without labelled documents of both kinds, or without words in
+    them, there is no model.
     """
     sample = stage(labelled_sample(docs, labels, "toxic", TRAINING_ROWS), "labelled")
 
     def spell(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words, toxic = [], []
+        words, texts, toxic = Counter(), Counter(), Counter()
         for text, label in zip(utf8(batch.column(0)), batch.column(1).to_pylist()):
-            own = {letters(token) for token in tokens(text)}
-            words += own
-            toxic += [label] * len(own)
-        return pa.record_batch([pa.array(words, pa.string()), pa.array(toxic, pa.int64())], names=["word", "toxic"])
+            own = {word for token in tokens(text) if len(word := letters(token)) > 2}
+            forms = set().union(*map(stems, own))
+            words.update(own)
+            texts.update(forms)
+            if label:
+                toxic.update(forms)
+        counts = [pa.array([count[form] for form in texts], pa.int64()) for count in (words, texts, toxic)]
+        return pa.record_batch([pa.array(texts, pa.string()), *counts], names=["form", "words", "texts", "toxic"])
 
     total, toxic = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not 0 < toxic < total:
         return None
-    share = toxic / total
-    words = (map_chunks(sample.select("text", "label"), spell, "word string, toxic bigint")
-             .filter("length(word) > 2").groupBy("word").agg(F.count(F.lit(1)).alias("texts"), F.sum("toxic").alias("toxic")))
-    expected = F.col("texts") * F.lit(share)
-    excess = (F.col("toxic") - expected) / F.sqrt(expected * F.lit(1 - share) + F.lit(0.5))
-    words = stage(words.withColumn("excess", excess), "words")
-    suspicious = words.filter("toxic >= 3 AND excess > 6")
-    bad = {r[0]: r[1] for r in suspicious.orderBy(F.desc("excess"), "word").limit(TOXIC_WORDS)
-                                          .select("word", "toxic").collect()}
-    usual = words.filter((F.col("texts") > F.col("toxic")) & (F.col("excess") < 2))
-    good = {r[0]: r[1] ** 0.5 for r in usual.orderBy(F.xxhash64("word"), "word").limit(CLEAN_WORDS)
-                                             .select("word", F.expr("texts - toxic")).collect()}
+    # Where nearly all texts are toxic, words still tell little more than the share does.
+    share = min(toxic / total, SURE - 0.01)
+    forms = stage(map_chunks(sample.select("text", "label"), spell, "form string, words bigint, texts bigint, toxic bigint")
+                  .groupBy("form").agg(*(F.sum(name).alias(name) for name in ("words", "texts", "toxic"))), "forms")
+    # Log odds that a form is an insult, when one of all forms is expected to be.
+    clean = F.col("texts") - F.col("toxic")
+    odds = (F.col("toxic") * F.lit(math.log(SURE / share)) + clean * F.lit(math.log((1 - SURE) / (1 - share)))
+            - F.lit(math.log(max(forms.count(), 1))))
+    forms = forms.withColumn("odds", odds).withColumn("weight", F.col("toxic") / (F.lit(1.0) + F.exp(-F.col("odds"))))
+    # What few of the toxic texts share may come from copies of one text; it is left to the kernel.
+    settled = (F.col("odds") > 0) & (F.col("toxic") >= F.lit(SETTLED_SHARE * toxic))
+    sure = frozenset(r[0] for r in forms.filter(settled).select("form").collect())
+    words = forms.filter("words > 0")
+    bad = {r[0]: r[1] for r in words.filter("weight > 0").orderBy(F.desc("weight"), "form").limit(TOXIC_WORDS)
+                                    .select("form", "weight").collect()}
+    seen = {r[0]: r[1] for r in words.filter((clean > 0) & (F.col("odds") < 0)).orderBy(F.xxhash64("form"), "form")
+                                     .limit(CLEAN_WORDS).select("form", clean).collect()}
+    good = {word: texts ** 0.5 for word, texts in seen.items() if sure.isdisjoint(stems(word))}
     if not bad or not good:
         return None
     model = fit_words(bad, good)
+    model.toxic = sure
+    model.usual = frozenset(word for word in good if seen[word] >= USUAL_TEXTS)
     worst = score_worst_words(sample.select(F.col("label").alias("doc_id"), "text"), model).collect()
     return fit_probability(model, np.array([[r[1], r[2]] for r in worst]), np.array([r[0] for r in worst]))
 
