@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from validtime.llm import licenses, mixing, packing, quality, simhash, toxicity, url_rules, warc
+from validtime.llm import filter_audit, licenses, minhash, mixing, packing, quality, simhash, toxicity, url_rules, warc
 from validtime.llm.frames import read_table, stage
 
 #: Hosts and paths that the crawl may or may not use.
@@ -82,3 +82,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents pass the quality rules?"""
     docs = read_table(spark, data_dir, "documents")
     return quality.judge(docs, quality.fit_rules(docs, read_table(spark, data_dir, "labels")))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What does each of five text filters remove, in every order they could run in?"""
+    return filter_audit.filter_audit(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents share at least four fifths of their four-word shingles?"""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, percent=80)
