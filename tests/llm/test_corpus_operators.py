@@ -56,6 +56,15 @@ def reshared(sizes: dict[str, int]) -> dict[str, float]:
     return targets
 
 
+@pytest.mark.parametrize("space", [" ", "\n", "\r\n", "\u2003 "])
+def test_very_long_white_space_is_encoded_whole(space):
+    text = "before" + space * (2_000_000 // len(space)) + "after  end\n"
+    expected = Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
+    assert packing.token_ids(text, TOKENIZER).tolist() == expected
+    short = text[:90_000] + " after"
+    assert packing.token_ids(short, TOKENIZER).tolist() == Tokenizer.from_file(TOKENIZER).encode(short, add_special_tokens=False).ids
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(i, f"s{i % 7}", "w " * (i % 7 * 3 + 1)) for i in range(7_000)] + [(9_000, None, None), (9_001, "empty", " \n")]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("target", F.lit("own"))

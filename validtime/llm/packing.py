@@ -19,10 +19,12 @@ has its place in the plan.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from functools import lru_cache
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
+from tokenizers import Tokenizer
 
 from validtime.llm.frames import map_chunks, stage, utf8
 
@@ -40,8 +43,11 @@ CLASSES = 32
 PATTERN_PIECES = 4
 #: Share of a sequence that a filled pattern may leave empty.
 WASTE = 0.004
-#: Groups that the pieces of one length are dealt over while they are numbered.
+#: Groups that the pieces of one length are dealt over while they are numbered, at least, and pieces in one at most.
 DEALT = 64
+GROUP_PIECES = 1_000_000
+#: White space in a row that the fast encoder cannot take; such texts are encoded by the slower library.
+LONG_SPACE = 100_000
 
 # How byte-level tokenizers split a text into words before merging bytes.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -63,6 +69,18 @@ def byte_level_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("file", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _plain_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, tokenizer_file: str) -> np.ndarray:
+    """The ids of a whole text, without special tokens around it."""
+    if len(text) >= LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
+        return np.array(_plain_tokenizer(tokenizer_file).encode(text, add_special_tokens=False).ids, dtype="<u4")
+    return byte_level_encoding(tokenizer_file).encode_to_numpy(text, allowed_special="all").astype("<u4")
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32)``: the pieces of every document.
 
@@ -71,11 +89,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
     """
 
     def chunk(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encoding = byte_level_encoding(tokenizer_file)
         rows = []
         for doc_id, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
-            ids = encoding.encode_to_numpy(text.decode("utf-8", "replace"), allowed_special="all")
-            ids = np.append(ids, END_ID).astype("<u4")
+            ids = np.append(token_ids(text.decode("utf-8", "replace"), tokenizer_file), END_ID).astype("<u4")
             first = len(ids) % capacity or capacity
             cuts = [0, *range(first, len(ids) + 1, capacity)]
             rows += [(doc_id, n, a, b - a, zlib.crc32(ids[a:b])) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
@@ -219,8 +235,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     counts = {row[0]: row[1] for row in pieces.groupBy("length").count().collect()}
     places = Plan(counts, capacity).places()
+    groups = max(DEALT, ceil(max(counts.values(), default=0) / GROUP_PIECES))
     # Number the pieces of each length: within a group by a window, the groups by running sums.
-    dealt = pieces.withColumn("__group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(DEALT)))
+    dealt = pieces.withColumn("__group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
     sizes = dealt.groupBy("length", "__group").count()
     before = Window.partitionBy("length").orderBy("__group").rowsBetween(Window.unboundedPreceding, -1)
     firsts = sizes.select("length", "__group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__first"))
