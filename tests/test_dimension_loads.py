@@ -113,3 +113,13 @@ def test_versions_at_takes_the_newest_of_overlapping_versions(spark):
     got = versions_at(dim, ["ID", "DEPOT"], "2020-06-01 00:00:00")
     assert got.columns == dim.columns
     assert sorted(r["SRG_KEY"] for r in got.collect()) == [2, 3]
+
+
+def test_a_timestamp_column_counts_as_a_date(spark, store):
+    rows = spark.createDataFrame([(1, ts("2021-01-01"), ts("2021-02-01"))], "id int, seen timestamp_ntz, left_at timestamp_ntz")
+    seen = ColumnSpec("seen", None, "TIMESTAMP")
+    with pytest.raises(ValueError, match="exactly one date"):
+        load_dimension(rows, store, "DIM", [ColumnSpec("id"), seen, ColumnSpec("left_at", None, "DATE")])
+    assert not store.exists("DIM")
+    load_dimension(rows, store, "DIM", [ColumnSpec("id"), seen])
+    assert store.read("DIM").columns == ["SRG_KEY", "id", "START_DATE", "END_DATE"]

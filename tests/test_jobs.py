@@ -16,7 +16,7 @@ import os
 import duckdb
 import pytest
 
-from validtime.jobs import browse, calendar, columns, facts, periods
+from validtime.jobs import browse, calendar, columns, facts, history, periods
 
 PAIRS = {
     "search_rows": (browse.search_rows, browse.STAFF_SEARCH_SQL),
@@ -69,6 +69,12 @@ PAIRS = {
     "events_user_type_periods": (periods.events_user_type_periods, periods.EVENTS_USER_TYPE_PERIODS_SQL),
     "lineitem_date_dimension": (calendar.lineitem_date_dimension, calendar.LINEITEM_DATE_DIMENSION_SQL),
     "orders_fact_early_then_all": (facts.orders_fact_early_then_all, facts.ORDERS_FACT_EARLY_THEN_ALL_SQL),
+    "search_all_columns": (browse.search_all_columns, browse.SHIPMENT_SEARCH_SQL),
+    "fact_with_dimension_keys": (history.fact_with_dimension_keys, history.FACT_WITH_PRICE_KEYS_SQL),
+    "staff_depot_stays": (history.staff_depot_stays, history.STAFF_DEPOT_STAYS_SQL),
+    "depot_headcount_by_month": (history.depot_headcount_by_month, history.DEPOT_HEADCOUNT_SQL),
+    "staff_depot_grade_periods": (history.staff_depot_grade_periods, history.STAFF_DEPOT_GRADE_PERIODS_SQL),
+    "monthly_sales_by_region": (history.monthly_sales_by_region, history.MONTHLY_SALES_SQL),
     "shipments_per_day": (calendar.shipments_per_day, calendar.SHIPMENTS_PER_DAY_SQL),
 }
 

@@ -2,25 +2,16 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
-
 from validtime.jobs.common import EARLIER_EXTRACTS_BEFORE, before, column_map, map_source, read_table
 from validtime.operators.calendar import distinct_dates
 from validtime.operators.mapping import apply_column_mapping
 from validtime.operators.merge import anti_join
 from validtime.operators.periods import valid_time_periods
+from warehouse_rows import plan_text
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct")
 
 
-def plan_text(df) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain(mode="formatted")
-    return out.getvalue()
-
-
 def test_reload_anti_join_is_an_equi_join_on_mapped_columns(spark, small_dir):
     cmap = column_map(spark, small_dir, "shipment_fact")
     source = apply_column_mapping(map_source(spark, small_dir, cmap), cmap.specs)

@@ -1,7 +1,9 @@
-"""Helpers of the warehouse tests: times from text, rows in a fixed order."""
+"""Helpers of the warehouse tests: times from text, rows in a fixed order, physical plans."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 from datetime import datetime
 
 
@@ -17,3 +19,11 @@ def rows_of(df, order=None):
     data = [tuple(r) for r in df.collect()]
     key = order or (lambda t: tuple((x is None, x if x is not None else 0) for x in t))
     return sorted(data, key=key)
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan of ``df``."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()

@@ -69,3 +69,19 @@ SELECT row_number() OVER (ORDER BY START_DATE NULLS FIRST, SRG_KEY) AS row_in_pa
        (SELECT count(*) FROM found) AS matching_rows
 FROM found QUALIFY row_in_page <= 10
 """
+
+
+def search_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipments that show the texts "2021-", "7.5" and "10000" in any of their columns."""
+    return browse.search_all_columns(read_table(spark, data_dir, "shipments"), "2021- 7.5 10000")
+
+
+_SHOWN_SHIPMENT = ", ".join(
+    ["ship_id::VARCHAR", "waybill", "depot_code", "customer_ref", "product_code", "qty::VARCHAR", "status", "note"]
+    + [f"regexp_replace({c}::VARCHAR, '\\.0$', '')" for c in ("unit_price", "weight_kg")]
+    + [f"replace(strftime({c}, '%Y-%m-%d %H:%M:%S.%f'), '.000000', '')"
+       for c in ("shipped_at", "delivered_at", "extracted_at")])
+SHIPMENT_SEARCH_SQL = f"""
+SELECT * FROM shipments WHERE len(list_filter(['2021-', '7.5', '10000'], lambda term:
+  len(list_filter([{_SHOWN_SHIPMENT}], lambda shown: contains(lower(shown), term))) > 0)) = 3
+"""

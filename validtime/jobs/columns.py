@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from validtime.jobs.common import EARLIER_EXTRACTS_BEFORE, column_map, map_source, new_store, read_table
 from validtime.operators import mapping, profile
+from validtime.operators.growing_profile import profiles_by_extract, record_extracts
 from validtime.operators.mapping import ColumnSpec
 from validtime.plans.loads import drift, load_table
 from validtime.sources.csv import export_csv, read_csv_export
@@ -159,3 +160,29 @@ def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STAFF_COPY_SQL = "SELECT * FROM staff_observations WHERE extracted_at IS NOT NULL"
+
+
+def column_profile_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How did the profile of the shipments' columns grow from extract to extract?
+
+    The profile is brought up to date twice, as two deliveries arrive; the
+    second reads only the new extracts and the stored summaries.
+    """
+    shipments = read_table(spark, data_dir, "shipments")
+    store = new_store(spark, "column-profile")
+    later = F.col("extracted_at") >= EARLIER_EXTRACTS_BEFORE
+    for delivery in (shipments.filter(~later), shipments.filter(later)):
+        record_extracts(delivery, "extracted_at", store, "SHIPMENT_PROFILE")
+    return profiles_by_extract(store.read("SHIPMENT_PROFILE")).withColumnRenamed("extract", "extracted_at")
+
+
+#: The exact profile; the job's distinct counts are estimates of these.
+_EXACT_PROFILES = " UNION ALL ".join(
+    f"""SELECT e.extracted_at, {i} AS position, '{c}' AS column_name, count(*) AS row_count, count(*) - count(s.{c}) AS null_count,
+               {f'max(length(s.{c}))' if text else 'NULL'} AS max_length, count(DISTINCT s.{c}) AS exact_distinct
+        FROM extracts e JOIN shipments s ON s.extracted_at <= e.extracted_at GROUP BY e.extracted_at"""
+    for i, (c, text) in enumerate([
+        ("ship_id", False), ("waybill", True), ("depot_code", True), ("customer_ref", True), ("product_code", True), ("qty", False),
+        ("unit_price", False), ("weight_kg", False), ("shipped_at", False), ("delivered_at", False), ("status", True), ("note", True),
+        ("extracted_at", False)], 1))
+SHIPMENT_PROFILES_SQL = f"WITH extracts AS (SELECT DISTINCT extracted_at FROM shipments) {_EXACT_PROFILES}"

@@ -19,8 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from validtime.functions.shown import shown_text
 from validtime.operators.keys import assign_surrogate_keys
 from validtime.operators.mapping import resolve_column
+from validtime.operators.merge import quoted
 
 
 def search_terms(text: str | None) -> list[str]:
@@ -43,6 +45,22 @@ def search_condition(df: DataFrame, text: str | None, columns: list[str] | None
     return reduce(lambda a, b: a & b, per_term)
 
 
+def search_all_columns(df: DataFrame, text: str | None) -> DataFrame:
+    """Rows in which every term occurs, ignoring case, in the shown text of some column of any type.
+
+    Numbers are searched as plain decimals and times as ``yyyy-MM-dd
+    HH:mm:ss`` (see ``shown_text``).  NULLs match nothing, and an empty search
+    keeps every row.  Each column's text is made once for all terms.
+    """
+    terms = search_terms(text)
+    if not terms:
+        return df
+    texts = F.array(*[F.lower(shown_text(F.col(quoted(f.name)), f.dataType)) for f in df.schema.fields])
+    everywhere = F.transform(F.array(texts), lambda shown: F.forall(
+        F.lit(terms), lambda term: F.exists(shown, lambda one: F.coalesce(one.contains(term), F.lit(False)))))
+    return df.filter(F.get(everywhere, F.lit(0)))
+
+
 def search_rows(df: DataFrame, text: str | None, columns: list[str] | None = None) -> DataFrame:
     """Rows matching every search term; an empty search keeps every row."""
     cond = search_condition(df, text, columns)

@@ -93,14 +93,19 @@ def stage_sorted(df: DataFrame, order_by=None) -> tuple[DataFrame, str, int]:
     return spark.read.schema(rows.schema).parquet(path), path, int(seen.get["rows"])
 
 
+def range_and_position(staged: DataFrame) -> tuple[Column, Column]:
+    """For each row of a staged, sorted table: the number of its range, and its position in it from 0."""
+    return (F.shiftright(F.col(_RID), _POSITION_BITS),
+            F.col(_RID).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
+
+
 def keys_from_staged(staged: DataFrame, start: int | Column = 1, key: str = KEY) -> DataFrame:
     """Add dense keys to a staged, sorted table (see :func:`stage_sorted`)."""
     data_cols = [c for c in staged.columns if c != _RID]
-    part = F.shiftright(F.col(_RID), _POSITION_BITS)
+    part, position = range_and_position(staged)
     counts = staged.groupBy(part.alias(_PART)).count()
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum("count").over(before), F.lit(0)).alias(_OFFSET))
-    position = F.col(_RID).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     return (staged.withColumn(_PART, part)
                   .join(F.broadcast(offsets), _PART)
                   .select((_start(start) + F.col(_OFFSET) + position).cast("bigint").alias(key),

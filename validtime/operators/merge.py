@@ -11,9 +11,14 @@ its stored copy; ``null_safe=False`` reproduces plain ``=`` matching, under
 which such rows are appended again on every reload.  Both forms plan as hash
 or sort-merge equi joins, never as nested loops.
 
+Whole rows are compared by 128 bits of hash, so of the stored table only 16
+bytes a row are shuffled, sorted and compared, however wide it is.  (Among a
+trillion different rows, the chance that any two are taken for equal is below
+one in a hundred trillion.)
+
 The stored side is reduced to its distinct rows first: that is a partial
 aggregation, so a stored row repeated a million times moves as one row per
-task, and the build side of the join has no hot key.  The distinct rows are
+task, and the build side of the join has no hot key.  The distinct hashes are
 then shuffled once more for the join itself, because adaptive execution only
 splits a hot key of the source when both sides of the join come straight from
 a shuffle.  Spark chooses between a broadcast and a shuffled join.
@@ -70,11 +75,26 @@ def join_keys(df: DataFrame, columns: list[str], null_safe: bool = True) -> dict
     return keys
 
 
+def row_hashes(columns: list[str], null_safe: bool = True) -> dict[str, str]:
+    """Two independent 64-bit hashes of a row, name to SQL text: the short form in which whole rows are compared.
+
+    NULLs are told apart from values by flags.  Without ``null_safe`` a row
+    that holds a NULL has no hash, so it equals nothing.
+    """
+    row = ", ".join(f"{quoted(c)} IS NULL, {quoted(c)}" for c in columns)
+    complete = " AND ".join(f"{quoted(c)} IS NOT NULL" for c in columns)
+    hashes = {"__vt_h1": f"xxhash64({row})", "__vt_h2": f"xxhash64('second', {row})"}
+    return hashes if null_safe else {name: f"CASE WHEN {complete} THEN {value} END" for name, value in hashes.items()}
+
+
 def anti_join(source: DataFrame, target: DataFrame, columns: list[str],
               target_columns: list[str] | None = None, null_safe: bool = True) -> DataFrame:
     """Source rows whose ``columns`` equal no target row's ``target_columns``."""
-    new = join_keys(source, columns, null_safe)
-    old = join_keys(target, target_columns or columns, null_safe)
+    target_columns = target_columns or columns
+    if all(source.schema[c].dataType == target.schema[t].dataType for c, t in zip(columns, target_columns)):
+        new, old = row_hashes(columns, null_safe), row_hashes(target_columns, null_safe)
+    else:  # equal values of different types have different hashes
+        new, old = join_keys(source, columns, null_safe), join_keys(target, target_columns, null_safe)
     keyed = source.selectExpr("*", *[f"{value} AS {name}" for name, value in new.items()])
     # Grouped as one value, the distinct rows are not yet placed as the join needs them.
     row = ", ".join(f"'{name}', {value}" for name, value in old.items())

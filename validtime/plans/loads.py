@@ -38,7 +38,7 @@ from validtime.operators.keys import (
     KEY, TIEBREAK, assign_surrogate_keys, first_free_key, keyed_rows, keys_from_staged, staged_rows, with_tiebreaker,
 )
 from validtime.operators.mapping import (
-    TIME_SPARK_TYPES, ColumnMap, ColumnSpec, apply_column_mapping, column_label,
+    DATE_TYPES, TIME_SPARK_TYPES, ColumnMap, ColumnSpec, apply_column_mapping, column_label,
     convert_column, resolve_column, target_type,
 )
 from validtime.operators.merge import anti_join, new_dates
@@ -73,7 +73,7 @@ def split_dimension_specs(source: DataFrame, specs) -> tuple[list[ColumnSpec], C
     The date column may be anywhere in the map.  A map with no date, several
     dates or no attribute is rejected before anything is written.
     """
-    dates = [s for s in specs if s.type_upper == "DATE" or s.type_upper is None and isinstance(
+    dates = [s for s in specs if s.type_upper in DATE_TYPES or s.type_upper is None and isinstance(
         target_type(s, source.schema[resolve_column(source, s.source)].dataType)[0], TIME_SPARK_TYPES)]
     attrs = [s for s in specs if s not in dates]
     if len(dates) != 1:

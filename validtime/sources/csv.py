@@ -13,10 +13,12 @@ funnels the whole table through one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from validtime.functions.shown import shown_text
+
 WRITE_OPTIONS = {
     "header": True,
     "lineSep": "\r\n",
@@ -31,23 +33,13 @@ WRITE_OPTIONS = {
 }
 
 
-def _time_text(c: Column, dtype: T.DataType) -> Column:
-    text = c.cast("string")
-    if isinstance(dtype, T.DateType):
-        return text
-    # The text of a time without a zone never depends on the session's zone; it drops trailing zeros.
-    fraction = F.substring_index(text, ".", -1)
-    return F.when(text.contains("."), F.concat(F.substring_index(text, ".", 1), F.lit("."),
-                                               F.rpad(fraction, 6, "0"))).otherwise(text)
-
-
 def csv_text_columns(df: DataFrame) -> DataFrame:
     """Render time columns as text in the export format; other columns pass through."""
     cols = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType, T.DateType)):
-            c = _time_text(c, f.dataType)
+            c = shown_text(c, f.dataType)
         cols.append(c.alias(f.name))
     return df.select(*cols)
 
