@@ -84,6 +84,15 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.mixed(docs).columns == docs.columns
 
 
+def test_small_sources_come_close_to_their_targets(spark):
+    draw = random.Random(4)
+    rows = [(i, f"s{i % 9}", "w " * draw.choice([5, 80, 400, 900])) for i in range(450)]
+    report = mixing.mix_report(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    sums = report.join(spark.createDataFrame([r[:2] for r in rows], "doc_id long, source string"), "doc_id").groupBy("source").agg(
+        F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert all(r["taken"] == pytest.approx(r["target"], rel=0.03) for r in sums)
+
+
 def test_licences_are_found_in_lines_and_wrapped_paragraphs(spark):
     wrapped = licenses.TEMPLATES[3][1].replace(" of ", " of\n")
     rows = [(1, "Some text.\nReleased under the MIT License.\nMore text."), (2, f"Header\n\n{wrapped}\n\nint main"),

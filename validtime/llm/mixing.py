@@ -4,6 +4,10 @@ Every source gets a share of the mix.  A source's repetition rate is its
 target over its size in words.  Each of its documents is taken floor(rate)
 times, and once more with a probability equal to the rest, decided by a hash
 of its id.  Reruns therefore take the same documents.
+
+Such draws leave a source of few documents well off its target.  So every
+source draws with ``DRAWS`` seeds in one pass over the sizes, and keeps the
+seed whose sum comes closest.
 """
 
 from __future__ import annotations
@@ -19,7 +23,8 @@ WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 #: Most times that a source may be repeated.
 MOST_REPEATS = 2.0
-SEED = 17
+#: Seeds that each source tries.
+DRAWS = 32
 
 
 def word_count(text: Column) -> Column:
@@ -55,20 +60,42 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, mix_share: float = MIX_SHA
     return rows.select("source", "source_size", target.alias("target"))
 
 
-def with_copies(docs: DataFrame, targets: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``copies``, how often the mix takes each document."""
-    goals = targets.select(F.col("source").alias("__source"), "source_size", "target")
+def _copies(seed: Column | int) -> Column:
+    """How often a document is taken, by its source's rate and a hash of the seed and its id."""
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     # 53 bits of the hash as a number from 0 to 1.
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(float(1 << 53))
-    copies = F.floor(rate) + (chance < rate - F.floor(rate)).cast("int")
-    return docs.join(goals, docs["source"].eqNullSafe(goals["__source"])).withColumn("copies", copies).drop("__source")
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed) if isinstance(seed, int) else seed, "doc_id"), 11) / F.lit(float(1 << 53))
+    return F.floor(rate) + (chance < rate - F.floor(rate)).cast("int")
+
+
+def _with_goals(docs: DataFrame, targets: DataFrame) -> DataFrame:
+    goals = targets.withColumnRenamed("source", "__source")
+    return docs.join(goals, docs["source"].eqNullSafe(goals["__source"])).drop("__source")
+
+
+def with_copies(docs: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add ``source_size``, ``target`` and ``copies``, how often the mix takes each document."""
+    return _with_goals(docs, targets).withColumn("copies", _copies(F.col("seed"))).drop("seed")
+
+
+def _closest_seeds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add to ``targets`` each source's ``seed`` whose draw comes closest to its target."""
+    draws = [F.sum(F.col("size") * _copies(seed)).alias(f"draw_{seed}") for seed in range(DRAWS)]
+    misses = F.array(*(F.struct(F.abs(F.col(f"draw_{seed}") - F.col("target")).alias("miss"), F.lit(seed).alias("seed"))
+                       for seed in range(DRAWS)))
+    return (_with_goals(sizes, targets).groupBy("source", "source_size", "target").agg(*draws)
+            .select("source", "source_size", "target", F.array_min(misses)["seed"].alias("seed")))
+
+
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """``(doc_id, source, size)`` of every row, stored so that words are counted once."""
+    return stage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
 
 
-def targets_of(docs: DataFrame) -> DataFrame:
-    """Targets of the sources of ``docs`` (``source``, ``text``), written out so that Spark knows their size."""
-    sizes = docs.groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("source_size"))
-    return stage(source_targets(stage(sizes, "source-sizes")), "source-targets")
+def targets_of(sizes: DataFrame) -> DataFrame:
+    """Targets and seeds of the sources of ``sizes``, written out so that Spark knows their size."""
+    totals = stage(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
+    return stage(_closest_seeds(sizes, stage(source_targets(totals), "source-targets")), "source-seeds")
 
 
 def mix_report(docs: DataFrame) -> DataFrame:
@@ -76,8 +103,8 @@ def mix_report(docs: DataFrame) -> DataFrame:
 
     Every row gives one row; null texts have size 0, null is a source of its own.
     """
-    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    return with_copies(rows, targets_of(docs)).select(
+    sizes = document_sizes(docs)
+    return with_copies(sizes, targets_of(sizes)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).cast("bigint").alias("taken"))
 
 
@@ -85,6 +112,6 @@ def mixed(docs: DataFrame) -> DataFrame:
     """The mix itself: every document as often as it is taken, with all its columns."""
     columns = docs.columns
     keys = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("__row"), "doc_id", "source")
-    rows = with_copies(keys, targets_of(docs))
+    rows = with_copies(keys, targets_of(document_sizes(docs)))
     return (rows.select("__row", F.explode(F.sequence(F.lit(0), F.col("copies"))).alias("__copy"))
                 .filter("__copy > 0").select(*(F.col("__row").getField(c).alias(c) for c in columns)))
