@@ -13,6 +13,7 @@ from validtime.operators.browse import search_all_columns
 from validtime.operators.headcount import members_by_month
 from validtime.operators.lookup import overlapping_versions, with_version_key
 from validtime.operators.stays import uninterrupted_stays
+from validtime.session import session_option
 from warehouse_rows import plan_text
 
 DAY = timedelta(days=1)
@@ -36,8 +37,10 @@ def test_stays_equal_a_plain_loop(spark):
             expected.append((entity, number, value, run[0][2], run[-1][2], len(run)))
     draw.shuffle(rows)
     seen = spark.createDataFrame(rows + odd, "who long, place string, seen timestamp_ntz, id long")
-    found = uninterrupted_stays(seen.repartition(5), "who", "place", "seen", "id")
-    assert sorted(map(tuple, found.collect())) == expected
+    # Otherwise so few rows would be joined into a single range.
+    with session_option(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        found = uninterrupted_stays(seen.repartition(5), "who", "place", "seen", "id")
+        assert sorted(map(tuple, found.collect())) == expected
     assert uninterrupted_stays(seen.limit(0), "who", "place", "seen", "id").count() == 0
 
 

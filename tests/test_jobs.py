@@ -69,6 +69,7 @@ PAIRS = {
     "events_user_type_periods": (periods.events_user_type_periods, periods.EVENTS_USER_TYPE_PERIODS_SQL),
     "lineitem_date_dimension": (calendar.lineitem_date_dimension, calendar.LINEITEM_DATE_DIMENSION_SQL),
     "orders_fact_early_then_all": (facts.orders_fact_early_then_all, facts.ORDERS_FACT_EARLY_THEN_ALL_SQL),
+    "middle_page": (browse.middle_page, browse.MIDDLE_PAGE_SQL),
     "search_all_columns": (browse.search_all_columns, browse.SHIPMENT_SEARCH_SQL),
     "fact_with_dimension_keys": (history.fact_with_dimension_keys, history.FACT_WITH_PRICE_KEYS_SQL),
     "staff_depot_stays": (history.staff_depot_stays, history.STAFF_DEPOT_STAYS_SQL),

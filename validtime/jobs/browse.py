@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from validtime.jobs.common import column_map, map_source, new_store, read_table
 from validtime.jobs.periods import STAFF_DEPOT_PERIODS_SQL
 from validtime.operators import browse
+from validtime.operators.pages import sorted_table
 from validtime.plans.loads import load_dimension
 
 
@@ -85,3 +86,20 @@ SHIPMENT_SEARCH_SQL = f"""
 SELECT * FROM shipments WHERE len(list_filter(['2021-', '7.5', '10000'], lambda term:
   len(list_filter([{_SHOWN_SHIPMENT}], lambda shown: contains(lower(shown), term))) > 0)) = 3
 """
+
+
+def middle_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page in the middle of all shipments, newest first: as quick to show as the first page."""
+    table = sorted_table(read_table(spark, data_dir, "shipments"), [("shipped_at", False), ("ship_id", True)])
+    return table.page(table.row_count // 20, 10)
+
+
+MIDDLE_PAGE_SQL = """
+WITH s AS (SELECT row_number() OVER (ORDER BY shipped_at DESC NULLS LAST, ship_id NULLS FIRST, waybill NULLS FIRST,
+             depot_code NULLS FIRST, customer_ref NULLS FIRST, product_code NULLS FIRST, qty NULLS FIRST, unit_price NULLS FIRST,
+             weight_kg NULLS FIRST, delivered_at NULLS FIRST, status NULLS FIRST, note NULLS FIRST, extracted_at NULLS FIRST) - 1 AS pos, *
+           FROM shipments),
+first AS (SELECT count(*) // 20 * 10 AS pos FROM shipments)
+SELECT CAST(s.pos - first.pos + 1 AS INTEGER) AS row_in_page, s.* EXCLUDE (pos) FROM s, first
+WHERE s.pos >= first.pos AND s.pos < first.pos + 10
+"""

@@ -36,10 +36,11 @@ from validtime.session import delete_own_path, keep_observed_metrics, scratch_pa
 
 KEY = "SRG_KEY"
 TIEBREAK = "__vt_tie"
-_RID = "__vt_rid"
+#: In a staged, sorted table: the number of a row's range above its position in the range.
+ROW_ID = "__vt_rid"
+POSITION_BITS = 33
 _PART = "__vt_range"
 _OFFSET = "__vt_offset"
-_POSITION_BITS = 33
 
 
 def ordering(columns) -> list[Column]:
@@ -86,7 +87,7 @@ def stage_sorted(df: DataFrame, order_by=None) -> tuple[DataFrame, str, int]:
     path = scratch_path(spark, "keys")
     seen = Observation()
     rows = (with_tiebreaker(df).orderBy(*orders, F.col(TIEBREAK).asc())
-            .select(*data_cols, F.monotonically_increasing_id().alias(_RID))
+            .select(*data_cols, F.monotonically_increasing_id().alias(ROW_ID))
             .observe(seen, F.count(F.lit(1)).alias("rows")))
     with keep_observed_metrics(spark):
         rows.write.parquet(path)
@@ -95,13 +96,13 @@ def stage_sorted(df: DataFrame, order_by=None) -> tuple[DataFrame, str, int]:
 
 def range_and_position(staged: DataFrame) -> tuple[Column, Column]:
     """For each row of a staged, sorted table: the number of its range, and its position in it from 0."""
-    return (F.shiftright(F.col(_RID), _POSITION_BITS),
-            F.col(_RID).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
+    return (F.shiftright(F.col(ROW_ID), POSITION_BITS),
+            F.col(ROW_ID).bitwiseAND(F.lit((1 << POSITION_BITS) - 1)))
 
 
 def keys_from_staged(staged: DataFrame, start: int | Column = 1, key: str = KEY) -> DataFrame:
     """Add dense keys to a staged, sorted table (see :func:`stage_sorted`)."""
-    data_cols = [c for c in staged.columns if c != _RID]
+    data_cols = [c for c in staged.columns if c != ROW_ID]
     part, position = range_and_position(staged)
     counts = staged.groupBy(part.alias(_PART)).count()
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
