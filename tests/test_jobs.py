@@ -71,6 +71,7 @@ PAIRS = {
     "orders_fact_early_then_all": (facts.orders_fact_early_then_all, facts.ORDERS_FACT_EARLY_THEN_ALL_SQL),
     "middle_page": (browse.middle_page, browse.MIDDLE_PAGE_SQL),
     "search_all_columns": (browse.search_all_columns, browse.SHIPMENT_SEARCH_SQL),
+    "catalog_warehouse_load": (history.catalog_warehouse_load, history.SHIPMENTS_WITH_DAY_KEYS_SQL),
     "fact_with_dimension_keys": (history.fact_with_dimension_keys, history.FACT_WITH_PRICE_KEYS_SQL),
     "staff_depot_stays": (history.staff_depot_stays, history.STAFF_DEPOT_STAYS_SQL),
     "depot_headcount_by_month": (history.depot_headcount_by_month, history.DEPOT_HEADCOUNT_SQL),

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from validtime.jobs.common import EARLIER_EXTRACTS_BEFORE, column_map, map_source, new_store, read_table
 from validtime.operators import mapping, profile
+from validtime.operators.fitting import needed_sizes
 from validtime.operators.growing_profile import profiles_by_extract, record_extracts
 from validtime.operators.mapping import ColumnSpec
 from validtime.plans.loads import drift, load_table
@@ -186,3 +189,14 @@ _EXACT_PROFILES = " UNION ALL ".join(
         ("unit_price", False), ("weight_kg", False), ("shipped_at", False), ("delivered_at", False), ("status", True), ("note", True),
         ("extracted_at", False)], 1))
 SHIPMENT_PROFILES_SQL = f"WITH extracts AS (SELECT DISTINCT extracted_at FROM shipments) {_EXACT_PROFILES}"
+
+
+def fit_column_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sizes would let every map load its whole source, and which of the stated ones fail?"""
+    maps = read_table(spark, data_dir, "column_maps")
+    specs: dict[str, dict[tuple[str, int], ColumnSpec]] = {}
+    for row in maps.distinct().orderBy("map_name", "position").collect():  # one row per chosen column
+        specs.setdefault(row["source_table"], {})[row["map_name"], row["position"]] = ColumnSpec(
+            row["source_column"], row["target_name"], row["target_type"], row["target_size"])
+    return reduce(DataFrame.unionByName, [needed_sizes(read_table(spark, data_dir, table), of_table)
+                                          for table, of_table in specs.items()])

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from validtime.jobs.calendar import SHIPMENT_DATE_DIMENSION_RELOAD_SQL
 from validtime.jobs.common import EARLIER_EXTRACTS_BEFORE, before, column_map, map_source, new_store, read_table
 from validtime.jobs.facts import SHIPMENT_FACT_FIRST_LOAD_SQL, SHIPMENT_FACT_RELOAD_SQL, fact_first_load, fact_reload
 from validtime.jobs.periods import (
@@ -12,10 +15,12 @@ from validtime.jobs.periods import (
     staff_grade_dimension,
 )
 from validtime.operators.headcount import members_by_month
-from validtime.operators.lookup import overlapping_versions, with_version_key
+from validtime.operators.lookup import overlapping_versions, with_date_keys, with_version_key
 from validtime.operators.periods import latest_versions
 from validtime.operators.stays import uninterrupted_stays
-from validtime.plans.loads import load_dimension
+from validtime.plans.loads import DATE_DIMENSION, load_dimension, load_table
+from validtime.session import scratch_path
+from validtime.sources.store import TableStore
 
 
 def fact_with_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,3 +136,28 @@ SELECT strftime(SHIPPED, '%Y') AS YEAR, strftime(SHIPPED, '%m') AS MONTH_NUM, d.
 FROM latest f LEFT JOIN depots d ON d.depot_code = upper(trim(f.DEPOT, ' ')) LEFT JOIN products p ON p.product_code = f.PRODUCT
 WHERE upper(STATUS) IS DISTINCT FROM 'CANCELLED' GROUP BY ALL
 """
+
+
+def catalog_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On which days of the date dimension was each shipment sent and delivered?  Both tables are found by name.
+
+    The fact is loaded and reloaded into a new catalog database.
+    """
+    database = f"warehouse_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch_path(spark, 'database')}'")
+    store = TableStore(spark, scratch_path(spark, "store-catalog"), database)
+    cmap = column_map(spark, data_dir, "shipment_fact")
+    shipments = map_source(spark, data_dir, cmap)
+    for source in (before(shipments, "extracted_at", EARLIER_EXTRACTS_BEFORE), shipments):
+        load_table(source, store, cmap)
+    fact = spark.table(f"{database}.{cmap.target_table}").select("SRG_KEY", "SHIP_ID", "SHIPPED", "DELIVERED", "STATUS")
+    return with_date_keys(fact, spark.table(f"{database}.{DATE_DIMENSION}"),
+                          {"SHIPPED": "SHIPPED_KEY", "DELIVERED": "DELIVERED_KEY"})
+
+
+SHIPMENTS_WITH_DAY_KEYS_SQL = f"""
+WITH fact AS ({SHIPMENT_FACT_RELOAD_SQL}), dates AS ({SHIPMENT_DATE_DIMENSION_RELOAD_SQL})
+SELECT f.SRG_KEY, f.SHIP_ID, f.SHIPPED, f.DELIVERED, f.STATUS, s.SRG_KEY AS SHIPPED_KEY, d.SRG_KEY AS DELIVERED_KEY
+FROM fact f LEFT JOIN dates s ON s.FULL_DATE_ARABIC = strftime(f.SHIPPED, '%d/%m/%Y')
+            LEFT JOIN dates d ON d.FULL_DATE_ARABIC = strftime(f.DELIVERED, '%d/%m/%Y')
+"""

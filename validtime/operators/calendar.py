@@ -38,6 +38,18 @@ def date_dimension_rows(days: DataFrame, start=1, day: str = "day", order_by=Non
     return keyed.select(KEY, *_attributes(day))
 
 
+def repaired_date_dimension(stored: DataFrame, natural_key: str = "FULL_DATE_ARABIC") -> DataFrame:
+    """One correct row per calendar day of a date dimension that holds days more than once.
+
+    Each day keeps the least key of its rows, and its attributes are worked out
+    anew from its text; rows without a day go.  The rows of a day shrink to one
+    in each task before the shuffle, however often a day was stored.
+    """
+    days = (stored.filter(F.col(natural_key).isNotNull())
+                  .groupBy(F.to_date(natural_key, "dd/MM/yyyy").alias("__vt_day")).agg(F.min(KEY).cast("bigint").alias(KEY)))
+    return days.select(KEY, *_attributes("__vt_day"))
+
+
 @lru_cache(maxsize=16)
 def _attributes(day: str) -> list[Column]:
     """Columns name no DataFrame, so the loads of a stream's micro-batches share them."""

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from validtime.functions.dates import full_date_arabic
 from validtime.operators.keys import KEY
 from validtime.operators.merge import join_keys, quoted
 
@@ -93,3 +94,17 @@ def overlapping_versions(one: DataFrame, other: DataFrame, member: str, columns:
     first, last = F.greatest("__vt_one_start", "__vt_other_start"), F.least("__vt_one_end", "__vt_other_end")
     return (pairs.filter((first <= last) & (_slice(first, slice_days) == F.col(_SLICE)))
                  .select(*columns.values(), *other_columns.values(), first.alias(start), last.alias(end)))
+
+
+def with_date_keys(fact: DataFrame, dates: DataFrame, names: dict[str, str], key: str = KEY,
+                   natural_key: str = "FULL_DATE_ARABIC") -> DataFrame:
+    """Every fact row once, with the key of the day of each date column in ``names`` (date column to new column).
+
+    The key is NULL where the date is.  ``dates`` must hold each day once, as
+    loads leave it; see ``repaired_date_dimension`` for one that does not.
+    """
+    found = fact
+    for column, name in names.items():
+        days = dates.select(F.col(natural_key).alias("__vt_text"), F.col(key).alias(name))
+        found = found.join(days, full_date_arabic(F.col(quoted(column))) == F.col("__vt_text"), "left").drop("__vt_text")
+    return found

@@ -220,7 +220,8 @@ def apply_column_mapping(df: DataFrame, specs: list[ColumnSpec] | tuple[ColumnSp
     return df.select(*[convert_column(df, s) for s in specs])
 
 
-def _violation(df: DataFrame, spec: ColumnSpec) -> Column | None:
+def violation(df: DataFrame, spec: ColumnSpec) -> Column | None:
+    """Why a value would not fit its target, NULL if it does; None for columns that take every value."""
     src = resolve_column(df, spec.source)
     dtype = df.schema[src].dataType
     out_type, limit = target_type(spec, dtype)
@@ -246,7 +247,7 @@ def mapping_violations(df: DataFrame, specs, id_columns: list[str]) -> DataFrame
     Runs as one pass over the source: each row builds an array of its
     failures, which is exploded; rows that fit produce nothing.
     """
-    checks = [v for v in (_violation(df, s) for s in specs) if v is not None]
+    checks = [v for v in (violation(df, s) for s in specs) if v is not None]
     ids = [F.col(resolve_column(df, c)).alias(c) for c in id_columns]
     if not checks:
         schema = ", ".join([f"`{c}` {df.schema[resolve_column(df, c)].dataType.simpleString()}"
@@ -257,19 +258,6 @@ def mapping_violations(df: DataFrame, specs, id_columns: list[str]) -> DataFrame
               .select(*id_columns, "v.source_column", "v.reason"))
 
 
-def ensure_fits(df: DataFrame, specs, id_columns: list[str] | None = None) -> None:
-    """Raise naming the failing columns when any value would not fit its target."""
-    checks = [(s, v) for s, v in ((s, _violation(df, s)) for s in specs) if v is not None]
-    if not checks:
-        return
-    counts = df.agg(*[F.count_if(v.isNotNull()).alias(f"c{i}")
-                      for i, (_, v) in enumerate(checks)]).first()
-    bad = [f"{s.target} ({_declared(s)}): {counts[i]} values"
-           for i, (s, _) in enumerate(checks) if counts[i]]
-    if bad:
-        raise ValueError("values do not fit the map: " + "; ".join(bad))
-
-
 def column_label(field: T.StructField) -> str:
     """SQL type name with size, e.g. ``string(12)``, ``decimal(10,0)``, ``timestamp_ntz``."""
     size = field.metadata.get(SIZE_KEY) if field.metadata else None

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from validtime.operators.calendar import date_dimension_rows, distinct_dates
+from validtime.operators.calendar import date_dimension_rows, distinct_dates, repaired_date_dimension
 from validtime.operators.keys import (
     KEY, TIEBREAK, assign_surrogate_keys, first_free_key, keyed_rows, keys_from_staged, staged_rows, with_tiebreaker,
 )
@@ -194,6 +194,14 @@ def load_date_dimension(source: DataFrame, store: TableStore, date_columns: list
     return mode
 
 
+def repair_date_dimension(store: TableStore, table: str = DATE_DIMENSION) -> str:
+    """Replace a stored date dimension that repeats days by one with a correct row per day.
+
+    Only the stored table is read.  Returns the folder that keeps the old rows.
+    """
+    return store.replace(repaired_date_dimension(store.read(table)), table)
+
+
 def load_table(source: DataFrame, store: TableStore, column_map: ColumnMap,
                null_safe: bool = True) -> LoadResult:
     """Entry point: probe the map's own target table, then run its first load or reload."""

@@ -1,11 +1,13 @@
 """Warehouse stores: a folder of Parquet tables, one sub-folder per table.
 
 A store plays the role of the target schema.  Table names are upper case and
-probed case-insensitively.  Tables are only ever appended to: an append
+probed case-insensitively.  Loads only ever append to them: an append
 first checks that the new rows have the stored table's column names and
 types, and writes nothing when they differ.  Each append is one Spark write
 job into a hidden folder, which is then renamed: readers see all of an append
-or nothing of it, also after a stop.
+or nothing of it, also after a stop.  (Object stores rename file by file and
+don't give that promise; keep stores on a file system.)  The one exception to
+appending is :meth:`TableStore.replace`, for repairs.
 
 A store may name a catalog database.  Its tables can then be queried there by
 name; the catalog points at the store's folders, so appends stay all or
@@ -91,6 +93,25 @@ class TableStore:
         if self.database:
             self._list_in_catalog(table)
 
+    def replace(self, df: DataFrame, table: str) -> str:
+        """Put ``df``, which may read the stored table, in its place; return the folder that keeps the old rows.
+
+        The new rows are written in full before two renames swap the folders,
+        so readers never see a mix.  After a stop between the two, the table is
+        absent and both folders are still there.  Frames read before must be
+        read again.
+        """
+        self.check_schema(df, table)
+        stamp = f"{table.upper()}-{time.time_ns():020d}-{uuid.uuid4().hex}"
+        new, old = f"{self.root}/_new-{stamp}", f"{self.root}/_old-{stamp}"
+        df.write.parquet(f"{new}/{_APPEND}{stamp}")
+        rename(self.spark, self.path(table), old)
+        rename(self.spark, new, self.path(table))
+        self._next_keys.pop(table.upper(), None)
+        if self.database:
+            self._list_in_catalog(table)
+        return old
+
     def _list_in_catalog(self, table: str) -> None:
         """Create the catalog entry of a table, or make its new files known to this session."""
         name = f"`{self.database}`.`{table.upper()}`"
