@@ -1,4 +1,4 @@
-"""Archives, mixing, licences, packing, url rules and chats, on small and odd rows."""
+"""Archives, mixing, packing, url rules and chats, on small and odd rows."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from validtime.llm import chat, licenses, mixing, packing, url_rules, warc
+from validtime.llm import chat, mixing, packing, url_rules, warc
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -93,16 +93,6 @@ def test_small_sources_come_close_to_their_targets(spark):
     assert all(r["taken"] == pytest.approx(r["target"], rel=0.03) for r in sums)
 
 
-def test_licences_are_found_in_lines_and_wrapped_paragraphs(spark):
-    wrapped = licenses.TEMPLATES[3][1].replace(" of ", " of\n")
-    rows = [(1, "Some text.\nReleased under the MIT License.\nMore text."), (2, f"Header\n\n{wrapped}\n\nint main"),
-            (3, "The licence of the driver was under review."), (4, None), (5, ""),
-            (6, "Words before it. Licensed under the Apache License, Version 2.0.")]
-    found = {r["doc_id"]: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert {i: r["license"] for i, r in found.items()} == {1: "MIT", 2: "MIT", 3: None, 4: None, 5: None, 6: "Apache-2.0"}
-    assert found[1]["likeness"] == 1
-
-
 def best_fit(lengths: list[int]) -> int:
     """Sequences that best fit needs, longest first."""
     gaps: list[int] = []

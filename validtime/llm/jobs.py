@@ -42,7 +42,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which licence notice does every document carry?"""
+    """Which licences does every document carry notices of?"""
     return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
 
 
