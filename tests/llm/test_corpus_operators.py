@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from validtime.llm import chat, mixing, packing, url_rules, warc
+from validtime.llm.frames import stage
+from validtime.session import session_option
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -35,6 +37,31 @@ def test_archives_come_back_whole_and_in_order(spark):
     assert warc.archive_and_index(pages.limit(0)).count() == 0
 
 
+def test_archives_are_dated_in_utc_whatever_the_zone(spark):
+    # The clocks of this zone went back an hour between the second and the third time.
+    seconds = [0, 1_288_501_200, 1_288_504_800, None]
+    for kind in ("timestamp", "timestamp_ntz"):
+        for zone in ("UTC", "America/New_York", "Europe/Berlin"):
+            with session_option(spark, "spark.sql.session.timeZone", "UTC"):
+                rows = spark.createDataFrame([(i, "http://a.b/", s) for i, s in enumerate(seconds)], "page_id long, url string, s long")
+                pages = stage(rows.select("page_id", "url", F.timestamp_seconds("s").cast(kind).alias("captured"),
+                                              F.lit("x").alias("payload")), "zoned-pages")
+            with session_option(spark, "spark.sql.session.timeZone", zone):
+                found = [(r["page_id"], r["captured"]) for r in warc.archive_and_index(pages).collect()]
+            assert found == [(3, None), (0, "1970-01-01T00:00:00Z"), (1, "2010-10-31T05:00:00Z"), (2, "2010-10-31T06:00:00Z")]
+
+
+def test_index_is_in_order_over_many_ranges(spark, monkeypatch):
+    monkeypatch.setattr(warc, "RANGE_CAPTURES", 50)
+    monkeypatch.setattr(warc, "FILE_BYTES", 2_000)
+    pages = spark.range(600).select(F.col("id").alias("page_id"), F.lit("http://a.b/hot").alias("url"), F.repeat(F.lit("p"), F.lit(50)).alias("payload"),
+                                    F.timestamp_seconds(F.col("id") * 7919 % 600).alias("captured"))
+    found = warc.archive_and_index(pages)
+    assert found.select("file").distinct().count() >= 600 * 50 // 2_000
+    times = [r["captured"] for r in found.collect()]
+    assert len(times) == 600 and times == sorted(times)
+
+
 def test_loser_tree_merges_any_number_of_runs():
     for count in (0, 1, 2, 3, 7, 16):
         runs = [sorted((random.randrange(20), i) for _ in range(random.randrange(9))) for i in range(count)]

@@ -15,14 +15,17 @@ import io
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from validtime.llm.frames import stage
-from validtime.session import scratch_path
+from validtime.session import keep_observed_metrics, scratch_path
 
-#: Records in an archive file, at most.
-FILE_RECORDS = 20_000
+#: Payload bytes in an archive file, on average over all of them.
+FILE_BYTES = 64 << 20
+#: Captures in a range of the merged index, about; one task holds the entries of one range.
+RANGE_CAPTURES = 100_000
 _HEX_32, _BASE_32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _RECORD_ID = "urn:page:"
 
@@ -39,21 +42,34 @@ def _one_line(text: Column) -> Column:
     return F.replace(F.replace(F.coalesce(text, F.lit("")), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
 
 
+def _utc(time: Column, kind: T.DataType) -> Column:
+    """A time as archives write it, in UTC whatever the session's zone; times without a zone are taken as UTC."""
+    if isinstance(kind, T.TimestampType):
+        time = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(time).cast("decimal(18,6)"))
+    text = F.substring_index(time.cast("timestamp_ntz").cast("string"), ".", 1)
+    return F.concat(F.translate(text, " ", "T"), F.lit("Z"))
+
+
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     """Write one WARC record for each row of ``pages`` (``page_id``, ``url``, ``captured``, ``payload``) under ``path``.
 
     Of equal payloads of at least ``least_bytes`` bytes the one with the
     largest ``page_id`` is stored, the others refer to it; rows that share
-    that id are all stored.  A null payload is empty.
+    that id are all stored.  A null payload is empty, and a record without a
+    time has no date.
     """
+    spark = pages.sparkSession
     payload = F.coalesce("payload", F.lit(""))
     rows = pages.select("page_id", _one_line(F.col("url")).alias("url"), "captured", payload.alias("payload"),
                         F.octet_length(payload).cast("bigint").alias("bytes"))
     rows = rows.withColumn("digest", sha1_base32(F.encode("payload", "UTF-8")))
     # Only payloads that occur more than once; as a stored table its size is known, so a small one is broadcast.
-    repeated = stage(rows.filter(F.col("bytes") >= least_bytes).groupBy(F.col("digest").alias("same"))
-                         .agg(F.count(F.lit(1)).alias("times"), F.max("page_id").alias("stored"))
-                         .filter("times > 1").select("same", "stored"), "repeated-payloads")
+    written = Observation()
+    counted = rows.observe(written, F.count(F.lit(1)).alias("records"), F.sum("bytes").alias("bytes"))
+    with keep_observed_metrics(spark):
+        repeated = stage(counted.filter(F.col("bytes") >= least_bytes).groupBy(F.col("digest").alias("same"))
+                                .agg(F.count(F.lit(1)).alias("times"), F.max("page_id").alias("stored"))
+                                .filter("times > 1").select("same", "stored"), "repeated-payloads")
     rows = rows.join(repeated, (rows["digest"] == repeated["same"]) & (F.col("bytes") >= least_bytes), "left")
     revisit = F.col("stored").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("stored"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
@@ -63,7 +79,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     record = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: "), name,
-        F.lit("\r\nWARC-Date: "), F.date_format("captured", "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        F.coalesce(F.concat(F.lit("\r\nWARC-Date: "), _utc(F.col("captured"), pages.schema["captured"].dataType)), F.lit("")),
         F.lit("\r\nWARC-Target-URI: "), F.col("url"),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
         F.when(revisit, F.concat(F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -71,8 +87,9 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
          .otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), length.cast("string"),
         F.lit("\r\n\r\n"), http, F.when(revisit, "").otherwise(F.col("payload")))
+    records_per_file = max(1, FILE_BYTES * written.get["records"] // max(1, written.get["bytes"] or 0))
     (rows.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
-         .option("maxRecordsPerFile", FILE_RECORDS).text(path))
+         .option("maxRecordsPerFile", records_per_file).text(path))
 
 
 def url_key(url: str) -> str:
@@ -123,7 +140,7 @@ def index_runs(spark: SparkSession, path: str) -> DataFrame:
                         revisit = headers["warc-type"] == "revisit"
                         if not revisit and len(payload) != size:
                             raise ValueError(f"{name}: the payload at byte {offset} is not whole")
-                        entries.append((url_key(headers["warc-target-uri"]), headers["warc-date"],
+                        entries.append((url_key(headers["warc-target-uri"]), headers.get("warc-date"),
                                         _number(headers["warc-record-id"]), size,
                                         headers["warc-payload-digest"].removeprefix("sha1:"), headers["warc-type"],
                                         _number(headers["warc-refers-to"]) if revisit else None, name.as_py(), offset))
@@ -135,8 +152,8 @@ def index_runs(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _order(entry: tuple) -> tuple:
-    """Url key, time, then page, null first."""
-    return entry[0], entry[1], entry[2] is not None, entry[2] or 0
+    """Url key, time, then page, nulls first."""
+    return entry[0], entry[1] is not None, entry[1] or "", entry[2] is not None, entry[2] or 0
 
 
 def loser_tree_merge(runs: list[list[tuple]]) -> Iterator[tuple]:
@@ -186,7 +203,7 @@ def merge_runs(runs: DataFrame) -> DataFrame:
     """All entries of stored index runs in one order by url key, time and page, range after range.
 
     Ranges are cut by the whole key, so one url with very many captures is
-    spread over several of them.
+    spread over several of them, and their number follows the number of captures.
     """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,7 +215,7 @@ def merge_runs(runs: DataFrame) -> DataFrame:
         order = pa.array([position for _, position in loser_tree_merge(sorted_runs(keys))], pa.int64())
         yield from table.take(order).to_batches(max_chunksize=10_000)
 
-    return runs.repartitionByRange(*_KEY).mapInArrow(merge, _ENTRY)
+    return runs.repartitionByRange(1 + runs.count() // RANGE_CAPTURES, *_KEY).mapInArrow(merge, _ENTRY)
 
 
 def archive_and_index(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
