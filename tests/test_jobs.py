@@ -56,6 +56,7 @@ PAIRS = {
     "dimension_reload_plain_equality": (periods.dimension_reload_plain_equality,
                                          periods.STAFF_DEPOT_RELOAD_PLAIN_EQUALITY_SQL),
     "resume_fact_load_after_stop": (facts.resume_fact_load_after_stop, facts.SHIPMENT_FACT_FIRST_LOAD_SQL),
+    "lineitem_fact_indexed_reload": (facts.lineitem_fact_indexed_reload, facts.INDEXED_LINEITEM_FACT_SQL),
     "orders_dimension_reload": (periods.orders_dimension_reload, periods.ORDERS_DIMENSION_RELOAD_SQL),
     "orders_date_dimension_reload": (calendar.orders_date_dimension_reload, calendar.ORDERS_DATE_DIMENSION_RELOAD_SQL),
     "export_date_dimension_csv": (calendar.export_date_dimension_csv, calendar.SHIPMENT_DATE_DIMENSION_CSV_SQL),

@@ -7,6 +7,8 @@ warehouse, writes a new store under the shared checkpoint folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from validtime.operators.mapping import ColumnMap, read_column_map
@@ -14,9 +16,11 @@ from validtime.session import scratch_path
 from validtime.sources.store import TableStore
 
 # Scenario cut-offs.  The earlier loads of a reload scenario see the source as
-# it stood before this extract time (logistics tables) or order date (orders).
+# it stood before this extract time (logistics tables), order date (orders) or
+# ship date (line items).
 EARLIER_EXTRACTS_BEFORE = "2021-01-01 00:00:00"
 EARLY_ORDERS_BEFORE = "2000-01-01 00:00:00"
+EARLY_SHIPMENTS_BEFORE = "2001-01-01 00:00:00"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,6 +43,13 @@ def new_store(spark: SparkSession, purpose: str) -> TableStore:
     return TableStore(spark, scratch_path(spark, f"store-{purpose}"))
 
 
+def new_catalog_store(spark: SparkSession) -> TableStore:
+    """An empty store whose tables are listed in a new catalog database."""
+    database = f"warehouse_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch_path(spark, 'database')}'")
+    return TableStore(spark, scratch_path(spark, "store-catalog"), database)
+
+
 def before(df: DataFrame, column: str, cutoff: str) -> DataFrame:
     """The rows of ``df`` whose ``column`` lies before ``cutoff`` (the source as it stood then)."""
     return df.filter(df[column] < cutoff)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from validtime.jobs.common import (
-    EARLIER_EXTRACTS_BEFORE, EARLY_ORDERS_BEFORE, before, column_map, map_source, new_store, read_table,
+    EARLIER_EXTRACTS_BEFORE, EARLY_ORDERS_BEFORE, EARLY_SHIPMENTS_BEFORE, before, column_map, map_source,
+    new_catalog_store, new_store, read_table,
 )
 from validtime.operators.keys import assign_surrogate_keys as add_keys
 from validtime.operators.mapping import list_column_maps, read_column_map
@@ -141,6 +142,25 @@ def lineitem_fact_no_change_reload(spark: SparkSession, data_dir: str) -> DataFr
     return store.read("FACT_LINEITEM")
 
 
+def lineitem_fact_indexed_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the line items shipped early, then all of them twice, comparing with the fact's row index.
+
+    The first reload makes the index, the second one only extends it.
+    """
+    lineitem = read_table(spark, data_dir, "lineitem")
+    store = new_catalog_store(spark)
+    for source in (before(lineitem, "l_shipdate", EARLY_SHIPMENTS_BEFORE), lineitem, lineitem):
+        load_fact(source, store, "FACT_LINEITEM")
+    return store.read("FACT_LINEITEM")
+
+
+INDEXED_LINEITEM_FACT_SQL = f"""
+SELECT row_number() OVER (ORDER BY coalesce(l_shipdate < '{EARLY_SHIPMENTS_BEFORE}', false) DESC,
+                                   {", ".join(c + " NULLS FIRST" for c in LINEITEM_COLUMNS)}) AS SRG_KEY, *
+FROM lineitem
+"""
+
+
 ORDERS_COLUMNS = ["o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate", "o_orderpriority"]
 
 

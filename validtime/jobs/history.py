@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from validtime.jobs.calendar import SHIPMENT_DATE_DIMENSION_RELOAD_SQL
-from validtime.jobs.common import EARLIER_EXTRACTS_BEFORE, before, column_map, map_source, new_store, read_table
+from validtime.jobs.common import (
+    EARLIER_EXTRACTS_BEFORE, before, column_map, map_source, new_catalog_store, new_store, read_table,
+)
 from validtime.jobs.facts import SHIPMENT_FACT_FIRST_LOAD_SQL, SHIPMENT_FACT_RELOAD_SQL, fact_first_load, fact_reload
 from validtime.jobs.periods import (
     STAFF_DEPOT_PERIODS_SQL, STAFF_DEPOT_RELOAD_SQL, STAFF_GRADE_PERIODS_SQL, dimension_first_load, dimension_reload,
@@ -19,8 +19,6 @@ from validtime.operators.lookup import overlapping_versions, with_date_keys, wit
 from validtime.operators.periods import latest_versions
 from validtime.operators.stays import uninterrupted_stays
 from validtime.plans.loads import DATE_DIMENSION, load_dimension, load_table
-from validtime.session import scratch_path
-from validtime.sources.store import TableStore
 
 
 def fact_with_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,15 +141,13 @@ def catalog_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The fact is loaded and reloaded into a new catalog database.
     """
-    database = f"warehouse_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch_path(spark, 'database')}'")
-    store = TableStore(spark, scratch_path(spark, "store-catalog"), database)
+    store = new_catalog_store(spark)
     cmap = column_map(spark, data_dir, "shipment_fact")
     shipments = map_source(spark, data_dir, cmap)
     for source in (before(shipments, "extracted_at", EARLIER_EXTRACTS_BEFORE), shipments):
         load_table(source, store, cmap)
-    fact = spark.table(f"{database}.{cmap.target_table}").select("SRG_KEY", "SHIP_ID", "SHIPPED", "DELIVERED", "STATUS")
-    return with_date_keys(fact, spark.table(f"{database}.{DATE_DIMENSION}"),
+    fact = spark.table(f"{store.database}.{cmap.target_table}").select("SRG_KEY", "SHIP_ID", "SHIPPED", "DELIVERED", "STATUS")
+    return with_date_keys(fact, spark.table(f"{store.database}.{DATE_DIMENSION}"),
                           {"SHIPPED": "SHIPPED_KEY", "DELIVERED": "DELIVERED_KEY"})
 
 

@@ -4,7 +4,8 @@ Each load is a DataFrame plan that yields the rows to add, followed by one
 append to the store:
 
 * fact, first load: map -> stage sorted -> date days -> keys -> write;
-* fact, reload: map -> anti join with the stored fact -> stage -> days -> keys -> append;
+* fact, reload: map -> anti join with the stored fact -> stage -> days -> keys -> append
+  (in a store with a catalog database, the join reads the fact's row index in its place);
 * dimension, first load: map -> periods -> stage -> keys -> write;
 * dimension, reload: map -> periods -> anti join on attributes and both
   dates -> stage -> keys -> append (a grown period is a new version; old
@@ -27,6 +28,7 @@ rows, a reload would produce different, shorter periods.
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -43,6 +45,7 @@ from validtime.operators.mapping import (
 )
 from validtime.operators.merge import anti_join, new_dates
 from validtime.operators.periods import valid_time_periods
+from validtime.sources.row_index import indexed_rows, rows_not_indexed
 from validtime.sources.store import SchemaMismatch, TableStore
 
 DATE_DIMENSION = "DATE_DIMENSION"
@@ -138,11 +141,14 @@ def load_fact(source: DataFrame, store: TableStore, table: str, specs=None,
     days = {f"__vt_day{i}": F.to_date(F.col(resolve_column(src, c)))
             for i, c in enumerate(source_date_columns(source, specs))}
     rows = src.select(*[convert_column(src, s) for s in specs], *[c.alias(name) for name, c in days.items()], TIEBREAK)
-    mode = "reload" if store.exists(table) else "first"
-    if mode == "reload":
-        stored = check_reload(store, table, rows.drop(*days, TIEBREAK).schema)
-        rows = anti_join(rows, stored, cols, null_safe=null_safe)
-    with staged_rows(rows, cols) as (staged, n):
+    mode, unseen = "first", nullcontext(rows)
+    if store.exists(table):
+        mode, stored = "reload", check_reload(store, table, rows.drop(*days, TIEBREAK).schema)
+        if store.database and null_safe:
+            unseen = rows_not_indexed(rows, indexed_rows(store, table), cols)
+        else:
+            unseen = nullcontext(anti_join(rows, stored, cols, null_safe=null_safe))
+    with unseen as new, staged_rows(new, cols) as (staged, n):
         if mode == "first" or n:
             if days:
                 extend_date_dimension(store, distinct_dates(staged, list(days)))

@@ -11,7 +11,7 @@ appending is :meth:`TableStore.replace`, for repairs.
 
 A store may name a catalog database.  Its tables can then be queried there by
 name; the catalog points at the store's folders, so appends stay all or
-nothing.  Other sessions that already read a table see later appends after
+nothing.  Facts of such a store also get a row index on their first reload.  Other sessions that already read a table see later appends after
 ``REFRESH TABLE``.
 """
 
@@ -32,6 +32,7 @@ from validtime.session import (
 )
 
 META_DIR = "_meta"
+INDEX_DIR = "_row_index"
 _APPEND = "append-"
 
 
@@ -54,7 +55,7 @@ class TableStore:
 
     def exists(self, table: str) -> bool:
         """Whether the table has an append; tables are never dropped, so one once seen stays."""
-        return table.upper() in self._schemas or any(name.startswith(_APPEND) for name in list_dirs(self.spark, self.path(table)))
+        return table.upper() in self._schemas or bool(self.appends(table))
 
     def read(self, table: str) -> DataFrame:
         """The rows of all appends.  The schema is read from the files once and then remembered."""
@@ -65,6 +66,18 @@ class TableStore:
         self._schemas[table.upper()] = found.schema
         return found
 
+    def appends(self, table: str) -> list[str]:
+        """The names of the appends that make up ``table``, oldest first."""
+        return [name for name in list_dirs(self.spark, self.path(table)) if name.startswith(_APPEND)]
+
+    def read_append(self, table: str, append: str) -> DataFrame:
+        """The rows of one append."""
+        return self.spark.read.schema(self.read(table).schema).parquet(f"{self.path(table)}/{append}")
+
+    def index_path(self, table: str) -> str:
+        """The folder of the table's row index (see :mod:`validtime.sources.row_index`)."""
+        return f"{self.root}/{INDEX_DIR}/{table.upper()}"
+
     def read_or_none(self, table: str) -> DataFrame | None:
         return self.read(table) if self.exists(table) else None
 
@@ -105,6 +118,8 @@ class TableStore:
         stamp = f"{table.upper()}-{time.time_ns():020d}-{uuid.uuid4().hex}"
         new, old = f"{self.root}/_new-{stamp}", f"{self.root}/_old-{stamp}"
         df.write.parquet(f"{new}/{_APPEND}{stamp}")
+        if path_exists(self.spark, self.index_path(table)):  # it describes the old rows
+            rename(self.spark, self.index_path(table), f"{self.root}/_old-index-{stamp}")
         rename(self.spark, self.path(table), old)
         rename(self.spark, new, self.path(table))
         self._next_keys.pop(table.upper(), None)
