@@ -61,7 +61,7 @@ def test_disguised_insults_are_found(spark):
     scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, model).collect()}
     held_out = [(scores[i] >= 0.5) == bool(t) for i, t in enumerate(toxic) if i % 5 == 0]
     assert sum(held_out) >= 0.97 * len(held_out)
-    words = model.word_scores(["nitwit", "nitxwit", "sentence"])
+    words = model.passage_scores(toxicity.likeness(["nitwit", "nitxwit", "sentence"], model.landmarks))
     assert words[0] > words[1] > words[2]
     assert min(scores[600], scores[601], scores[602]) > max(scores[603], scores[604], scores[605])
     assert toxicity.drop_toxic(docs, model).count() == sum(s < 0.5 for s in scores.values())

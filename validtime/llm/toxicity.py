@@ -3,15 +3,16 @@
 Insults are disguised by gaps and extra characters ("i.d.i.o.t", "idxiot") and
 by endings that no word list has.  A subsequence kernel sees through this: two
 words are alike when they share ordered letter pairs, near pairs counting more
-than far ones.  A support vector machine works on that kernel.  To keep it
-small, words are described by their likeness to a few landmark words only
-(Nystroem's method), so scoring a new word is one small matrix product.
-
-A labelled document lends its label to its words.  Words with the same stem
-share their evidence, so an insult counts whatever its endings.  Weak evidence
-makes an example of little weight; strong evidence settles a stem without the
-kernel.  A document scores as high as its worst words, so neither its length
-nor its topic matters.
+than far ones.  Short passages of a few words are described by their likeness
+to some landmark words only (Nystroem's method): a passage is as much like a
+landmark as the closest of its words.  A support vector machine on these
+likenesses tells toxic passages from clean ones.
+
+Labels are known for documents, not for passages.  All passages of a clean
+document are clean; of a toxic one, at least one is toxic.  So training goes
+in rounds: the machine picks the worst passage of every labelled document,
+and is fitted again on what it has picked.  A document scores as high as its
+worst passages, so neither its length nor its topic matters.
 """
 
 from __future__ import annotations
@@ -32,28 +33,35 @@ from validtime.llm.labelled import labelled_sample
 
 #: Labelled documents that the model learns from, at most.
 TRAINING_ROWS = 20_000
-#: Distinct words of them that become examples, at most, by kind.
-TOXIC_WORDS, CLEAN_WORDS = 600, 60_000
-#: Clean words that training starts with.
-EXAMPLES = 5_000
-LANDMARKS = 64
-
-#: Shortest and longest stem that words share evidence by, in letters.
+#: Words that passages are compared with, at most; half of them may speak for toxic texts.
+LANDMARKS = 128
+#: Toxic texts for each landmark of either clean kind: few examples bear few weights.
+TEXTS_PER_LANDMARK = 100
+#: Forms with the strongest evidence, from which the toxic landmarks are chosen.
+CANDIDATES = 2_000
+#: Landmarks of toxic texts are less alike than this.
+APART = 0.5
+#: Words of a passage.
+PASSAGE = 3
+#: Times that the worst passages are picked and learnt from.
+ROUNDS = 4
+
+#: Shortest and longest beginning of a word that may become a landmark, in letters.
 STEM_LETTERS = 4, 8
 #: Share of texts with an insult that are labelled toxic.
 SURE = 0.95
-#: Share of the toxic texts that must hold a stem before it needs no kernel.
-SETTLED_SHARE = 0.02
-#: Clean texts that make a word usual.
-USUAL_TEXTS = 3
 
 LETTERS = 32
 REACH = 4
 DECAY = 0.6
+#: The kernel is this power of the common letter pairs.
+POWER = 5
 #: Longer words are judged in overlapping pieces of this many letters.
 LONGEST = 24
-#: Words whose scores a task remembers.
-REMEMBERED = 400_000
+#: Words whose likenesses a task remembers.
+REMEMBERED = 200_000
+#: Passages that are compared at a time.
+BLOCK = 8_192
 
 _LETTER = re.compile(r"[^\W\d_]")
 _MARKS = bytes(c for c in range(33, 127) if not chr(c).isalpha() and chr(c) not in "/|")
@@ -62,13 +70,10 @@ _APART = bytes.maketrans(b"/|", b"  ")
 _SPACED = re.compile(rb"(?<!\S)\S(?:[ \t]\S){2,}(?!\S)")
 
 
-def tokens(text: bytes) -> set[bytes]:
-    """The different words of a text, without marks and digits; words spelt with spaces are also joined."""
+def tokens(text: bytes) -> list[bytes]:
+    """The words of a text in order, without marks and digits; words spelt with spaces are joined."""
     text = text.lower().translate(_APART, _MARKS)
-    found = set(text.split())
-    for spaced in _SPACED.findall(text):
-        found.add(spaced.replace(b" ", b"").replace(b"\t", b""))
-    return found
+    return _SPACED.sub(lambda spelt: spelt[0].replace(b" ", b"").replace(b"\t", b""), text).split()
 
 
 def letters(token: bytes) -> str:
@@ -99,7 +104,9 @@ def letter_pairs(words: list[str]) -> np.ndarray:
     text = gap.join(f"\x00{word}\x00" for word in words)
     points = np.frombuffer(text.encode("utf-32-le", "replace"), dtype="<u4").astype(np.int64)
     latin = (points >= 97) & (points <= 122)
-    codes = np.where(latin, points - 96, np.where(points < 2, -points, 27 + points % 5))
+    # Accented letters share five codes; letters of other scripts spread over all.
+    other = np.where(points < 0x250, 27 + points % 5, 1 + points % (LETTERS - 1))
+    codes = np.where(latin, points - 96, np.where(points < 2, -points, other))
     owner = np.repeat(np.arange(len(words)), [len(word) + 2 + REACH for word in words])[:len(points)]
     size = LETTERS * LETTERS
     places, weights = [], []
@@ -114,34 +121,29 @@ def letter_pairs(words: list[str]) -> np.ndarray:
 
 
 def likeness(words: list[str], landmarks: np.ndarray) -> np.ndarray:
-    """Kernel between ``words`` and landmark words, 0 to 1: the cube of their common letter pairs."""
+    """Kernel between ``words`` and landmark words, 0 to 1: a power of their common letter pairs."""
     result = np.empty((len(words), len(landmarks)), dtype=np.float32)
     for start in range(0, len(words), 512):
         result[start:start + 512] = letter_pairs(words[start:start + 512]) @ landmarks.T
-    return result * result * result
+    return result ** POWER
 
 
 @dataclass
 class ToxicityModel:
-    """Landmark words and their weights; ``scale`` and ``shift`` turn scores into probabilities.
-
-    Words with one of the ``toxic`` stems and the ``usual`` words are known and need no kernel.
-    """
+    """Landmark words and their weights; ``scale`` and ``shift`` turn scores into probabilities."""
 
     landmarks: np.ndarray
     weights: np.ndarray
-    bias: float
+    bias: float = 0.0
     scale: np.ndarray = field(default_factory=lambda: np.array([1.0, 0.0]))
     shift: float = 0.0
-    toxic: frozenset[str] = frozenset()
-    usual: frozenset[str] = frozenset()
 
-    def word_scores(self, words: list[str]) -> np.ndarray:
-        """Signed distance of each word from the separating plane."""
-        return likeness(words, self.landmarks) @ self.weights + self.bias
+    def passage_scores(self, features: np.ndarray) -> np.ndarray:
+        """Signed distance of passages from the separating plane."""
+        return features @ self.weights + self.bias
 
     def probability(self, worst: np.ndarray) -> np.ndarray:
-        """Probability that texts are toxic, from the scores of their two worst words."""
+        """Probability that texts are toxic, from the scores of their two worst passages."""
         return 1 / (1 + np.exp(-np.clip(worst @ self.scale + self.shift, -30, 30)))
 
 
@@ -150,43 +152,79 @@ class Scorer:
 
     def __init__(self, model: ToxicityModel):
         self.model = model
-        self.known: dict[bytes, float] = {}
-
-    def worst_words(self, texts: list[bytes]) -> np.ndarray:
-        """Scores of the two worst words of each text; -2 stands for a missing word."""
+        self.places: dict[bytes, int] = {}
+        # Row 0 is like no landmark; it fills up the last passage of a text.
+        self.features = np.zeros((1, len(model.landmarks)), dtype=np.float32)
+        self.used = 1
+
+    def _learn(self, new: set[bytes]) -> None:
+        """Compute and remember the likenesses of new words."""
+        spelt: dict[str, list[bytes]] = {}
+        for token in new:
+            spelt.setdefault(letters(token), []).append(token)
+        parts = [pieces(word) for word in spelt]
+        rows = likeness([piece for own in parts for piece in own], self.model.landmarks)
+        rows = np.maximum.reduceat(rows, np.cumsum([0, *map(len, parts[:-1])]))
+        if self.used + len(rows) > len(self.features):
+            more = np.zeros((max(self.used + len(rows), 2 * len(self.features)), rows.shape[1]), dtype=np.float32)
+            more[:self.used] = self.features[:self.used]
+            self.features = more
+        self.features[self.used:self.used + len(rows)] = rows
+        for place, same in enumerate(spelt.values(), self.used):
+            self.places.update(dict.fromkeys(same, place))
+        self.used += len(rows)
+
+    def passages(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the words of all passages, one row each, and the first passage of each text.
+
+        A text without words has one empty passage.
+        """
         found = [tokens(text) for text in texts]
-        new = set().union(*found).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = set().union(*found)
-        spelt = {token: letters(token) for token in new}
-        highest: dict[str, float] = {}
-        parts = []
-        for word in set(spelt.values()):
-            if word in self.model.usual:
-                highest[word] = -1.0
-            elif not self.model.toxic.isdisjoint(stems(word)):
-                highest[word] = 1.0
-            elif len(word) > 2:
-                parts += [(word, piece) for piece in pieces(word)]
-        for (word, _), score in zip(parts, self.model.word_scores([piece for _, piece in parts]).tolist()):
-            highest[word] = max(score, highest.get(word, -2.0))
-        self.known.update((token, min(highest.get(word, -2.0), 1.0)) for token, word in spelt.items())
-        rows = np.full((len(texts), 2), -2.0)
-        for row, own in enumerate(found):
-            values = list(map(self.known.__getitem__, own))
-            for place in range(min(2, len(values))):
-                rows[row, place] = worst = max(values)
-                values.remove(worst)
-        return rows
-
-
-def fit_plane(features: np.ndarray, labels: np.ndarray, weights: np.ndarray,
-              cost: float = 1000.0) -> tuple[np.ndarray, float]:
-    """Linear support vector machine with squared hinge loss, by Newton steps; both classes weigh the same."""
+        words = set().union(*found)
+        new = words.difference(self.places)
+        if self.used + len(new) > REMEMBERED and self.used > 1:
+            self.places, self.used, new = {}, 1, words
+        if new:
+            self._learn(new)
+        counts = np.array([max(1, -(-len(own) // PASSAGE)) for own in found])
+        starts = np.cumsum(counts) - counts
+        places = np.zeros(counts.sum() * PASSAGE, dtype=np.int64)
+        for start, own in zip((starts * PASSAGE).tolist(), found):
+            places[start:start + len(own)] = [self.places[token] for token in own]
+        return places.reshape(-1, PASSAGE), starts
+
+    def likenesses(self, passages: np.ndarray) -> np.ndarray:
+        """The likeness of each passage to the landmarks: that of its closest word."""
+        features = self.features[passages[:, 0]]
+        for place in range(1, PASSAGE):
+            np.maximum(features, self.features[passages[:, place]], out=features)
+        return features
+
+    def worst_passages(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Scores of the two worst passages of each text, between -2 and 2, and the likenesses of the worst.
+
+        -2 also stands for a missing second passage.
+        """
+        passages, starts = self.passages(texts)
+        scores = np.concatenate([self.model.passage_scores(self.likenesses(passages[i:i + BLOCK]))
+                                 for i in range(0, len(passages), BLOCK)])
+        worst = np.full((len(texts), 2), -2.0)
+        picked = np.empty(len(texts), dtype=np.int64)
+        for row, (start, end) in enumerate(zip(starts, [*starts[1:], len(scores)])):
+            own = scores[start:end]
+            picked[row] = start + own.argmax()
+            worst[row, :min(2, len(own))] = np.partition(own, -2)[:-3:-1] if len(own) > 1 else own
+        return np.clip(worst, -2.0, 2.0), self.likenesses(passages[picked])
+
+
+def fit_plane(features: np.ndarray, labels: np.ndarray, cost: float = 10.0) -> tuple[np.ndarray, float]:
+    """Linear support vector machine with squared hinge loss, by Newton steps; both classes weigh the same.
+
+    ``cost`` is the weight of a positive example.
+    """
     x = np.hstack([features, np.ones((len(features), 1))])
     y = np.where(labels, 1.0, -1.0)
-    weight = cost * weights / np.where(labels, weights[labels].sum(), weights[~labels].sum())
+    weight = cost * np.where(labels, 1.0, labels.sum() / (~labels).sum())
     ridge = np.eye(x.shape[1])
     ridge[-1, -1] = 1e-6
 
@@ -207,38 +245,8 @@ def fit_plane(features: np.ndarray, labels: np.ndarray, weights: np.ndarray,
     return plane[:-1], float(plane[-1])
 
 
-def fit_words(toxic: dict[str, float], clean: dict[str, float], seed: int = 0) -> ToxicityModel:
-    """The kernel machine that tells toxic words from clean ones; the values are their weights."""
-    random = np.random.default_rng(seed)
-    bad, good = list(toxic), list(clean)
-    strongest = sorted(bad, key=toxic.get, reverse=True)[:LANDMARKS // 2]
-    # Landmarks: toxic words, the clean words most like them, and others.
-    near = np.argsort(-likeness(good, letter_pairs(strongest)).max(axis=1))
-    close = near[:LANDMARKS // 4]
-    other = random.permutation(len(good))[:LANDMARKS // 4]
-    marks = strongest + [good[i] for i in sorted({*close.tolist(), *other.tolist()})]
-    landmarks = letter_pairs(marks)
-    values, vectors = np.linalg.eigh(likeness(marks, landmarks).astype(float))
-    kept = values > 1e-3 * values.max()
-    root = vectors[:, kept] / np.sqrt(values[kept])
-    features = likeness(bad + good, landmarks) @ root
-    labels = np.arange(len(features)) < len(bad)
-    weights = np.array([*toxic.values(), *clean.values()], dtype=float)
-    # Clean words that still look toxic join the examples, round by round.
-    examples = np.concatenate([np.arange(len(bad)), len(bad) + near[:EXAMPLES],
-                               len(bad) + random.permutation(len(good))[:EXAMPLES]])
-    for _ in range(4):
-        examples = np.unique(examples)
-        plane, bias = fit_plane(features[examples], labels[examples], weights[examples])
-        wrong = np.flatnonzero(~labels & (features @ plane + bias > -0.5))
-        examples = np.concatenate([examples, wrong])
-    # Texts hold many words, so hardly any clean word may come near the toxic side.
-    highest = np.sort(features[~labels] @ plane + bias)[-max(1, len(good) // 5000)]
-    return ToxicityModel(landmarks, (root @ plane).astype(np.float32), bias - max(0.0, float(highest) + 0.5))
-
-
 def fit_probability(model: ToxicityModel, worst: np.ndarray, labels: np.ndarray) -> ToxicityModel:
-    """Logistic regression from the scores of the worst words to the documents' labels."""
+    """Logistic regression from the scores of the worst passages to the documents' labels."""
     x = np.hstack([worst, np.ones((len(worst), 1))])
     w = np.zeros(3)
     for _ in range(50):
@@ -252,55 +260,104 @@ def fit_probability(model: ToxicityModel, worst: np.ndarray, labels: np.ndarray)
     return model
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
-    """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
-
-    At most ``TRAINING_ROWS`` labelled documents are used, chosen by a hash of
-    their id.  Without labelled documents of both kinds, or without words in
-    them, there is no model.
-    """
-    sample = stage(labelled_sample(docs, labels, "toxic", TRAINING_ROWS), "labelled")
+def count_forms(sample: DataFrame) -> DataFrame:
+    """``(form, word, texts, toxic)``: in how many texts of each kind words and their beginnings stand."""
 
     def spell(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words, texts, toxic = Counter(), Counter(), Counter()
+        words, texts, toxic = set(), Counter(), Counter()
         for text, label in zip(utf8(batch.column(0)), batch.column(1).to_pylist()):
-            own = {word for token in tokens(text) if len(word := letters(token)) > 2}
+            own = {word for token in set(tokens(text)) if len(word := letters(token)) > 1}
             forms = set().union(*map(stems, own))
-            words.update(own)
+            words |= own
             texts.update(forms)
             if label:
                 toxic.update(forms)
-        counts = [pa.array([count[form] for form in texts], pa.int64()) for count in (words, texts, toxic)]
-        return pa.record_batch([pa.array(texts, pa.string()), *counts], names=["form", "words", "texts", "toxic"])
+        return pa.record_batch([pa.array(texts, pa.string()), pa.array([form in words for form in texts], pa.bool_()),
+                                *(pa.array([count[form] for form in texts], pa.int64()) for count in (texts, toxic))],
+                               names=["form", "word", "texts", "toxic"])
+
+    return (map_chunks(sample.select("text", "label"), spell, "form string, word boolean, texts bigint, toxic bigint")
+            .groupBy("form").agg(F.max("word").alias("word"), F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")))
+
+
+def choose_landmarks(forms: DataFrame, total: int, toxic: int) -> tuple[list[str], list[float]]:
+    """Landmark words, and for each the evidence (log odds) that it is an insult, or 0.
 
+    Up to half of them are the strongest forms of toxic texts that are not too
+    much alike.  Their evidence must outweigh the number of forms it was found
+    among; failing that, the strongest form counts.  The others are usual words
+    and any words of clean texts.
+    """
+    # Where nearly all texts are toxic, words still tell little more than the share does.
+    share = min(toxic / total, SURE - 0.01)
+    odds = (F.col("toxic") * F.lit(math.log(SURE / share))
+            + (F.col("texts") - F.col("toxic")) * F.lit(math.log((1 - SURE) / (1 - share))))
+    forms = forms.withColumn("odds", odds)
+    ranked = (forms.filter("odds > 0").orderBy(F.desc("odds"), F.desc(F.length("form")), "form")
+                   .limit(CANDIDATES).select("form", "odds").collect())
+    if not ranked:
+        return [], []
+    chance = math.log(forms.count())
+    ranked = [r for r in ranked if r[1] > chance] or ranked[:1]
+    pairs = letter_pairs([r[0] for r in ranked])
+    chosen: list[int] = []
+    for i in range(len(ranked)):
+        if len(chosen) < LANDMARKS // 2 and (not chosen or (pairs[chosen] @ pairs[i]).max() ** POWER < APART):
+            chosen.append(i)
+    clean = forms.filter("word AND odds <= 0")
+    size = min(LANDMARKS // 4, toxic // TEXTS_PER_LANDMARK)
+    usual = clean.orderBy(F.desc("texts"), "form").limit(size).select("form").collect()
+    other = clean.orderBy(F.xxhash64("form"), "form").limit(size).select("form").collect()
+    rest = list(dict.fromkeys(r[0] for r in [*usual, *other]))
+    return [ranked[i][0] for i in chosen] + rest, [ranked[i][1] for i in chosen] + [0.0] * len(rest)
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
+    """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
+
+    At most ``TRAINING_ROWS`` labelled documents are used, chosen by a hash of
+    their id.  Without labelled documents of both kinds, or without words that
+    toxic ones hold more often, there is no model.
+    """
+    sample = stage(labelled_sample(docs, labels, "toxic", TRAINING_ROWS), "labelled")
     total, toxic = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not 0 < toxic < total:
         return None
-    # Where nearly all texts are toxic, words still tell little more than the share does.
-    share = min(toxic / total, SURE - 0.01)
-    forms = stage(map_chunks(sample.select("text", "label"), spell, "form string, words bigint, texts bigint, toxic bigint")
-                  .groupBy("form").agg(*(F.sum(name).alias(name) for name in ("words", "texts", "toxic"))), "forms")
-    # Log odds that a form is an insult, when one of all forms is expected to be.
-    clean = F.col("texts") - F.col("toxic")
-    odds = (F.col("toxic") * F.lit(math.log(SURE / share)) + clean * F.lit(math.log((1 - SURE) / (1 - share)))
-            - F.lit(math.log(max(forms.count(), 1))))
-    forms = forms.withColumn("odds", odds).withColumn("weight", F.col("toxic") / (F.lit(1.0) + F.exp(-F.col("odds"))))
-    # What few of the toxic texts share may come from copies of one text; it is left to the kernel.
-    settled = (F.col("odds") > 0) & (F.col("toxic") >= F.lit(SETTLED_SHARE * toxic))
-    sure = frozenset(r[0] for r in forms.filter(settled).select("form").collect())
-    words = forms.filter("words > 0")
-    bad = {r[0]: r[1] for r in words.filter("weight > 0").orderBy(F.desc("weight"), "form").limit(TOXIC_WORDS)
-                                    .select("form", "weight").collect()}
-    seen = {r[0]: r[1] for r in words.filter((clean > 0) & (F.col("odds") < 0)).orderBy(F.xxhash64("form"), "form")
-                                     .limit(CLEAN_WORDS).select("form", clean).collect()}
-    good = {word: texts ** 0.5 for word, texts in seen.items() if sure.isdisjoint(stems(word))}
-    if not bad or not good:
+    marks, evidence = choose_landmarks(stage(count_forms(sample), "forms"), total, toxic)
+    if not marks:
         return None
-    model = fit_words(bad, good)
-    model.toxic = sure
-    model.usual = frozenset(word for word in good if seen[word] >= USUAL_TEXTS)
-    worst = score_worst_words(sample.select(F.col("label").alias("doc_id"), "text"), model).collect()
-    return fit_probability(model, np.array([[r[1], r[2]] for r in worst]), np.array([r[0] for r in worst]))
+    landmarks = letter_pairs([mark[:LONGEST] for mark in marks])
+    values, vectors = np.linalg.eigh(((landmarks @ landmarks.T) ** POWER).astype(float))
+    kept = values > 1e-3 * values.max()
+    root = vectors[:, kept] / np.sqrt(values[kept])
+    # At first the worst passage is the one most like the forms with the strongest evidence.
+    model = ToxicityModel(landmarks, (np.array(evidence) / max(evidence)).astype(np.float32))
+    clean = np.empty((0, len(marks)), dtype=np.float32)
+    for _ in range(ROUNDS):
+        _, features, bad = pick_worst(sample, model)
+        clean = np.unique(np.concatenate([clean, features[~bad]]), axis=0)
+        examples = np.concatenate([features[bad], clean]) @ root
+        plane, model.bias = fit_plane(examples, np.arange(len(examples)) < bad.sum())
+        model.weights = (root @ plane).astype(np.float32)
+    worst, _, bad = pick_worst(sample, model)
+    return fit_probability(model, worst, bad.astype(float))
+
+
+def pick_worst(sample: DataFrame, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each labelled text: scores of its two worst passages, likenesses of the worst, and whether it is toxic."""
+
+    @_per_task
+    def pick(scorer: Scorer, batch: pa.RecordBatch) -> pa.RecordBatch:
+        worst, features = scorer.worst_passages(utf8(batch.column(0)))
+        return pa.record_batch([batch.column(1), pa.array([row.tobytes() for row in worst], pa.binary()),
+                                pa.array([row.tobytes() for row in features], pa.binary())],
+                               names=["label", "worst", "features"])
+
+    rows = (sample.select("text", "label").mapInArrow(lambda batches: pick(batches, model),
+                                                      "label bigint, worst binary, features binary").toArrow())
+    worst = np.frombuffer(b"".join(rows["worst"].to_pylist())).reshape(-1, 2)
+    features = np.frombuffer(b"".join(rows["features"].to_pylist()), dtype=np.float32).reshape(len(worst), -1)
+    return worst, features, rows["label"].to_numpy() == 1
 
 
 def _per_task(function):
@@ -315,12 +372,12 @@ def _per_task(function):
     return run
 
 
-def score_worst_words(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``(doc_id, worst, second)``: scores of the two worst words of each text."""
+def score_worst_passages(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``(doc_id, worst, second)``: scores of the two worst passages of each text."""
 
     @_per_task
     def score(scorer: Scorer, batch: pa.RecordBatch) -> pa.RecordBatch:
-        worst = scorer.worst_words(utf8(batch.column(1)))
+        worst, _ = scorer.worst_passages(utf8(batch.column(1)))
         return pa.record_batch([batch.column(0), pa.array(worst[:, 0]), pa.array(worst[:, 1])],
                                names=["doc_id", "worst", "second"])
 
@@ -338,7 +395,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
         return docs.select(F.col("doc_id").cast("bigint"), F.lit(0.0).alias("score"))
     (one, two), shift = model.scale.tolist(), model.shift
     power = F.col("worst") * F.lit(one) + F.col("second") * F.lit(two) + F.lit(shift)
-    return score_worst_words(docs, model).select("doc_id", (F.lit(1.0) / (F.lit(1.0) + F.exp(-power))).alias("score"))
+    return score_worst_passages(docs, model).select("doc_id", (F.lit(1.0) / (F.lit(1.0) + F.exp(-power))).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel | None, limit: float = 0.5) -> DataFrame:
@@ -349,7 +406,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel | None, limit: float = 0.5)
 
     @_per_task
     def keep(scorer: Scorer, batch: pa.RecordBatch) -> pa.RecordBatch:
-        scores = model.probability(scorer.worst_words(utf8(batch.column(place))))
+        scores = model.probability(scorer.worst_passages(utf8(batch.column(place)))[0])
         return batch.filter(pa.array(scores < limit))
 
     return docs.mapInArrow(lambda batches: keep(batches, model), docs.schema)
