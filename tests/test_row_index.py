@@ -6,7 +6,7 @@ import pytest
 
 from validtime.plans.loads import load_fact
 from validtime.session import list_dirs, scratch_path, session_option
-from validtime.sources.row_index import indexed_rows, rows_not_indexed
+from validtime.sources.row_index import few_rows_not_kept, indexed_rows, kept_hashes, rows_not_indexed
 from validtime.sources.store import TableStore
 from warehouse_rows import plan_text, rows_of, ts
 
@@ -64,3 +64,19 @@ def test_a_replaced_table_gets_a_new_index(spark, named):
     assert load_fact(source, named, "FACT_SEEN").rows_added == 0
     named.replace(named.read("FACT_SEEN").filter("id = 3"), "FACT_SEEN")
     assert load_fact(source, named, "FACT_SEEN").rows_added == 3
+
+
+def test_few_rows_are_looked_up_without_reading_the_stored_ones(spark, store):
+    new = [(1, "A", 0.5, ts("2020-01-02")), (4, "B", 1.0, None), (4, "B", 1.0, None), (None, None, None, None)]
+    plain = TableStore(spark, scratch_path(spark, "compared-store"))
+    for rows in (ROWS, ROWS + new, new[1:], new + [(5, "C", 0.0, None)] * 3, []):
+        source = spark.createDataFrame(rows, SCHEMA)
+        assert load_fact(source, store, "FACT_SEEN", few=True) == load_fact(source, plain, "FACT_SEEN")
+    assert rows_of(store.read("FACT_SEEN")) == rows_of(plain.read("FACT_SEEN"))
+    source, kept = spark.createDataFrame(ROWS, SCHEMA), kept_hashes(store, "FACT_SEEN")
+    with session_option(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = plan_text(few_rows_not_kept(source, kept, source.columns)).split("\n\n")[0]
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert kept.inputFiles() and all("/_row_hashes/FACT_SEEN/" in file for file in kept.inputFiles())
+    store.replace(store.read("FACT_SEEN").filter("id = 3"), "FACT_SEEN")
+    assert load_fact(source, store, "FACT_SEEN", few=True).rows_added == 3

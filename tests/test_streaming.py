@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from validtime.operators.mapping import ColumnSpec
 from validtime.plans.replay import replay_fact_extracts
-from validtime.session import scratch_path
+from validtime.session import list_dirs, scratch_path
 from validtime.sources.store import TableStore
 from validtime.streaming.loads import fact_batch_writer, read_arriving_files, run_stream
 from validtime.streaming.periods import current_periods, stream_periods
@@ -71,3 +71,13 @@ def test_fact_stream_matches_the_replay_and_survives_a_failed_batch(spark):
     assert rows_of(store.read("F")) == rows_of(expected_store.read("F"))
     assert rows_of(store.read("DATE_DIMENSION")) == rows_of(expected_store.read("DATE_DIMENSION"))
     assert store.read("F").filter(F.col("emp_id") == 1).count() == 4
+
+
+def test_micro_batches_compare_with_kept_hashes(spark, store):
+    write = fact_batch_writer(store, "F", [ColumnSpec("emp_id"), ColumnSpec("depot")], "checkpoint")
+    for i, rows in enumerate((FIRST, LATE, FIRST)):
+        write(spark.createDataFrame(rows, SCHEMA), i)
+    # Each stored append was hashed once, by the micro-batch after it; the last one added nothing.
+    assert list_dirs(spark, store.hashes_path("F")) == store.appends("F")
+    assert [tuple(r) for r in store.read("F").orderBy("SRG_KEY").collect()] == [
+        (1, 1, "A"), (2, 1, "A"), (3, 1, "B"), (4, 2, None), (5, 3, "C")]

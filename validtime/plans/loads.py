@@ -5,7 +5,8 @@ append to the store:
 
 * fact, first load: map -> stage sorted -> date days -> keys -> write;
 * fact, reload: map -> anti join with the stored fact -> stage -> days -> keys -> append
-  (in a store with a catalog database, the join reads the fact's row index in its place);
+  (in a store with a catalog database, the join reads the fact's row index in its place,
+  and a load of few rows looks them up among the fact's row hashes);
 * dimension, first load: map -> periods -> stage -> keys -> write;
 * dimension, reload: map -> periods -> anti join on attributes and both
   dates -> stage -> keys -> append (a grown period is a new version; old
@@ -45,7 +46,7 @@ from validtime.operators.mapping import (
 )
 from validtime.operators.merge import anti_join, new_dates
 from validtime.operators.periods import valid_time_periods
-from validtime.sources.row_index import indexed_rows, rows_not_indexed
+from validtime.sources.row_index import few_rows_not_kept, indexed_rows, kept_hashes, rows_not_indexed
 from validtime.sources.store import SchemaMismatch, TableStore
 
 DATE_DIMENSION = "DATE_DIMENSION"
@@ -120,7 +121,7 @@ def extend_date_dimension(store: TableStore, days: DataFrame, table: str = DATE_
 
 
 def load_fact(source: DataFrame, store: TableStore, table: str, specs=None,
-              null_safe: bool = True) -> LoadResult:
+              null_safe: bool = True, few: bool = False) -> LoadResult:
     """First load of a fact when ``table`` is absent, otherwise a reload.
 
     First load: every source row, repeats included, keyed 1..n in ascending
@@ -133,6 +134,10 @@ def load_fact(source: DataFrame, store: TableStore, table: str, specs=None,
     anything is stored.  The rows' days then go to ``DATE_DIMENSION``, and
     last the keyed rows to the fact.  (The days of rows that a reload finds
     stored came with those rows.)
+
+    ``few`` says that the hashes of ``source`` fit into every task's memory.
+    They are then looked up among the stored ones, and the stored rows are
+    neither read nor shuffled; the rows added are the same.
     """
     table = table.upper()
     specs = list(specs or identity_specs(source))
@@ -144,7 +149,9 @@ def load_fact(source: DataFrame, store: TableStore, table: str, specs=None,
     mode, unseen = "first", nullcontext(rows)
     if store.exists(table):
         mode, stored = "reload", check_reload(store, table, rows.drop(*days, TIEBREAK).schema)
-        if store.database and null_safe:
+        if few and null_safe:
+            unseen = nullcontext(few_rows_not_kept(rows, kept_hashes(store, table), cols))
+        elif store.database and null_safe:
             unseen = rows_not_indexed(rows, indexed_rows(store, table), cols)
         else:
             unseen = nullcontext(anti_join(rows, stored, cols, null_safe=null_safe))

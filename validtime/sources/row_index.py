@@ -15,6 +15,11 @@ hashed and shuffled once in its life.
 The number of buckets is the session's ``spark.sql.shuffle.partitions`` when
 the index is created.  A session with more shuffle partitions than buckets
 gets the same rows, but Spark may then shuffle the index after all.
+
+A load of few rows, such as a stream's micro-batch, needs no buckets: its own
+hashes are sent to the stored ones, which are read where they lie and never
+shuffled.  For these loads the hashes are kept as plain files
+(:func:`kept_hashes`), which takes no catalog and few files an append.
 """
 
 from __future__ import annotations
@@ -24,6 +29,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from validtime.operators.keys import KEY
 from validtime.operators.merge import row_hashes
@@ -68,6 +74,36 @@ def indexed_rows(store: TableStore, table: str) -> DataFrame:
     return spark.table(entry)
 
 
+def kept_hashes(store: TableStore, table: str) -> DataFrame:
+    """The hashes of all rows of ``table``, as :func:`row_hashes` names them, from plain files.
+
+    Appends that have no such files yet get them first, without a shuffle.
+    """
+    spark, folder = store.spark, store.hashes_path(table)
+    hashes = row_hashes([c for c in store.read(table).columns if c != KEY])
+    held = set(list_dirs(spark, folder))
+    for append in store.appends(table):
+        if append not in held:
+            part = f"{folder}/_{uuid.uuid4().hex}"
+            store.read_append(table, append).selectExpr(*[f"{value} AS {name}" for name, value in hashes.items()]).write.parquet(part)
+            rename(spark, part, f"{folder}/{append}")
+    schema = ", ".join(f"{name} BIGINT" for name in hashes)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+
+
+def few_rows_not_kept(source: DataFrame, kept: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows of a small ``source`` whose ``columns`` have no equal row in ``kept``, all copies, NULLs equal.
+
+    One half of the source's hashes goes to every task that reads ``kept``.
+    What it finds there is at most about as much as the source, and goes back to the source's rows.
+    """
+    hashes = row_hashes(columns)
+    first = next(iter(hashes))  # one number finds nearly nothing else, and is quicker to look up than two
+    own = source.selectExpr("*", *[f"{value} AS {name}" for name, value in hashes.items()])
+    found = kept.join(F.broadcast(own.select(first).distinct()), first, "left_semi").distinct()
+    return own.join(F.broadcast(found), list(hashes), "left_anti").drop(*hashes)
+
+
 @contextmanager
 def rows_not_indexed(source: DataFrame, index: DataFrame, columns: list[str]) -> Iterator[DataFrame]:
     """Yield the rows of ``source`` whose ``columns`` have no equal row in ``index``, all copies, NULLs equal.

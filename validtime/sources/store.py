@@ -33,6 +33,7 @@ from validtime.session import (
 
 META_DIR = "_meta"
 INDEX_DIR = "_row_index"
+HASHES_DIR = "_row_hashes"
 _APPEND = "append-"
 
 
@@ -78,6 +79,10 @@ class TableStore:
         """The folder of the table's row index (see :mod:`validtime.sources.row_index`)."""
         return f"{self.root}/{INDEX_DIR}/{table.upper()}"
 
+    def hashes_path(self, table: str) -> str:
+        """The folder of the table's row hashes (see :func:`validtime.sources.row_index.kept_hashes`)."""
+        return f"{self.root}/{HASHES_DIR}/{table.upper()}"
+
     def read_or_none(self, table: str) -> DataFrame | None:
         return self.read(table) if self.exists(table) else None
 
@@ -118,8 +123,9 @@ class TableStore:
         stamp = f"{table.upper()}-{time.time_ns():020d}-{uuid.uuid4().hex}"
         new, old = f"{self.root}/_new-{stamp}", f"{self.root}/_old-{stamp}"
         df.write.parquet(f"{new}/{_APPEND}{stamp}")
-        if path_exists(self.spark, self.index_path(table)):  # it describes the old rows
-            rename(self.spark, self.index_path(table), f"{self.root}/_old-index-{stamp}")
+        for kind, path in (("index", self.index_path(table)), ("hashes", self.hashes_path(table))):
+            if path_exists(self.spark, path):  # it describes the old rows
+                rename(self.spark, path, f"{self.root}/_old-{kind}-{stamp}")
         rename(self.spark, self.path(table), old)
         rename(self.spark, new, self.path(table))
         self._next_keys.pop(table.upper(), None)

@@ -30,6 +30,8 @@ from validtime.session import glob_for
 from validtime.sources.store import TableStore
 
 BatchWriter = Callable[[DataFrame, int], None]
+#: Micro-batches of up to this many rows are looked up in the fact; larger ones are compared with it by a shuffled join.
+FEW_ROWS = 2_000_000
 
 
 def read_arriving_files(spark: SparkSession, folder: str, schema: T.StructType,
@@ -47,12 +49,19 @@ def batch_record(checkpoint: str, batch_id: int) -> str:
 
 
 def fact_batch_writer(store: TableStore, table: str, specs, checkpoint: str) -> BatchWriter:
-    """The per-micro-batch load of a fact (and its days) into ``store``, for the stream at ``checkpoint``."""
+    """The per-micro-batch load of a fact (and its days) into ``store``, for the stream at ``checkpoint``.
+
+    A load reads its rows several times, so the micro-batch is kept until it is done.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         tag = batch_record(checkpoint, batch_id)
         if store.is_loaded(table, tag):
             return
-        load_fact(batch, store, table, specs)
+        batch.persist()
+        try:
+            load_fact(batch, store, table, specs, few=batch.count() <= FEW_ROWS)
+        finally:
+            batch.unpersist()
         store.mark_loaded(table, tag)
     return write
 
