@@ -6,7 +6,7 @@ import pytest
 
 from validtime.plans.loads import load_fact
 from validtime.session import list_dirs, scratch_path, session_option
-from validtime.sources.row_index import few_rows_not_kept, indexed_rows, kept_hashes, rows_not_indexed
+from validtime.sources.row_index import few_rows_not_kept, indexed_rows, kept_hashes, likely_among, rows_not_indexed
 from validtime.sources.store import TableStore
 from warehouse_rows import plan_text, rows_of, ts
 
@@ -80,3 +80,18 @@ def test_few_rows_are_looked_up_without_reading_the_stored_ones(spark, store):
     assert kept.inputFiles() and all("/_row_hashes/FACT_SEEN/" in file for file in kept.inputFiles())
     store.replace(store.read("FACT_SEEN").filter("id = 3"), "FACT_SEEN")
     assert load_fact(source, store, "FACT_SEEN", few=True).rows_added == 3
+
+
+def test_many_new_rows_are_sifted_before_they_are_shuffled(spark, named):
+    source = spark.range(20_000).selectExpr("id", "CAST(id % 7 AS STRING) AS depot")
+    load_fact(source.filter("id >= 200"), named, "FACT_SEEN")
+    index = indexed_rows(named, "FACT_SEEN")
+    with session_option(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with rows_not_indexed(source.union(source), index, source.columns) as new:
+            plan = plan_text(new).split("\n\n")[0]
+            assert sorted(r.id for r in new.collect()) == [i for i in range(200) for _ in range(2)]
+    # Indented below the shuffled join: what goes into it has been sifted.
+    assert 0 <= plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")
+    hashed = source.selectExpr("*", "xxhash64(id) AS h")
+    likely = likely_among(hashed, hashed.filter("id < 200"), "h")
+    assert likely.filter("id < 200").count() == 200 and likely.count() < 300

@@ -104,6 +104,20 @@ def few_rows_not_kept(source: DataFrame, kept: DataFrame, columns: list[str]) ->
     return own.join(F.broadcast(found), list(hashes), "left_anti").drop(*hashes)
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key``, a hash, is in ``wanted``, and a few others that only look like it.
+
+    Each wanted hash marks one of 134 million bits, which go to every task as at most 262,144 rows of eight words.
+    So most other rows are dropped where they are read, before an exact join has to shuffle them.  With
+    27 million wanted hashes a fifth of the others stay; with far more, all do, and nothing is lost.
+    """
+    block, word, bit = f"{key} & 262143", f"CAST(shiftright({key}, 18) & 7 AS INT)", f"CAST(shiftright({key}, 21) & 63 AS INT)"
+    words = ", ".join(f"bit_or(IF({word} = {i}, shiftleft(1L, {bit}), 0L))" for i in range(8))
+    marks = wanted.groupBy(F.expr(block).alias("__vt_block")).agg(F.expr(f"array({words})").alias("__vt_words"))
+    return (rows.withColumn("__vt_block", F.expr(block)).join(F.broadcast(marks), "__vt_block")
+                .filter(f"shiftright(__vt_words[{word}], {bit}) & 1 = 1").drop("__vt_block", "__vt_words"))
+
+
 @contextmanager
 def rows_not_indexed(source: DataFrame, index: DataFrame, columns: list[str]) -> Iterator[DataFrame]:
     """Yield the rows of ``source`` whose ``columns`` have no equal row in ``index``, all copies, NULLs equal.
@@ -111,7 +125,8 @@ def rows_not_indexed(source: DataFrame, index: DataFrame, columns: list[str]) ->
     The source's distinct hashes meet the index first, so a row that fills a
     third of the source is one hash there.  The unknown hashes are written
     down; Spark then knows their size and, when they are few, sends them to
-    the source rows instead of shuffling those.
+    the source rows instead of shuffling those.  When they are many, only the
+    rows that are likely among them are shuffled.
     """
     spark, hashes = source.sparkSession, row_hashes(columns)
     own = [f"{value} AS {name}" for name, value in hashes.items()]
@@ -120,6 +135,8 @@ def rows_not_indexed(source: DataFrame, index: DataFrame, columns: list[str]) ->
     try:
         unknown.write.parquet(path)
         new = spark.read.schema(unknown.schema).parquet(path)
-        yield source.selectExpr("*", *own).join(new, list(hashes), "left_semi").drop(*hashes)
+        likely = likely_among(source.selectExpr("*", *own), new, next(iter(hashes)))
+        # The new hashes are distinct, so this adds no copies; a semi join would be planned before the likely rows are found.
+        yield likely.join(new, list(hashes)).drop(*hashes)
     finally:
         delete_own_path(spark, path)
