@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from validtime.jobs import streams
 from validtime.operators.mapping import ColumnSpec
 from validtime.plans.replay import replay_fact_extracts
 from validtime.session import list_dirs, scratch_path
@@ -81,3 +83,13 @@ def test_micro_batches_compare_with_kept_hashes(spark, store):
     assert list_dirs(spark, store.hashes_path("F")) == store.appends("F")
     assert [tuple(r) for r in store.read("F").orderBy("SRG_KEY").collect()] == [
         (1, 1, "A"), (2, 1, "A"), (3, 1, "B"), (4, 2, None), (5, 3, "C")]
+
+
+def test_a_large_extract_can_be_read_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(streams, "ROW_GROUP_BYTES", 16 << 10)
+    rows = spark.range(20_000).selectExpr("id", "uuid() AS note", "TIMESTAMP_NTZ '2020-02-01 02:00:00' AS extracted_at")
+    landing = scratch_path(spark, "landing")
+    streams.stage_extract_files(rows, landing, "extracted_at", [E1])
+    (file,) = spark.read.option("recursiveFileLookup", "true").parquet(landing).inputFiles()
+    assert pq.ParquetFile(file.removeprefix("file://")).metadata.num_row_groups > 1
+    assert spark.read.parquet(landing).select("id").distinct().count() == 20_000

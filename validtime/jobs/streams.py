@@ -23,13 +23,16 @@ from validtime.streaming.loads import (
 from validtime.streaming.periods import current_periods, stream_periods
 
 PAIR = ["emp_id", "depot_code"]
+#: Bytes of a row group in an extract's file: a task reads whole row groups, so large extracts need several.
+ROW_GROUP_BYTES = 4 << 20
 
 
 def stage_extract_files(source: DataFrame, landing: str, batch_column: str, values: list) -> None:
     """Write the rows of each of ``values`` as one file into ``landing``, oldest batch oldest."""
     part = F.substring(F.regexp_replace(F.col(batch_column).cast("string"), "[^0-9]", ""), 1, 14)
     rows = source.filter(F.col(batch_column).isin([batch_literal(source, batch_column, v) for v in values])).withColumn("extract", part)
-    rows.repartition("extract").write.partitionBy("extract").parquet(landing)
+    (rows.repartition("extract").write.option("parquet.block.size", ROW_GROUP_BYTES)
+         .partitionBy("extract").parquet(landing))
     for name in list_dirs(rows.sparkSession, landing):
         when = datetime.strptime(name.removeprefix("extract="), "%Y%m%d%H%M%S").replace(tzinfo=timezone.utc)
         set_file_times(rows.sparkSession, f"{landing}/{name}", int(when.timestamp() * 1000))
